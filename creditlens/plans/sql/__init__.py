@@ -1,0 +1,17 @@
+"""DuckDB reference SQL for the datasets, one ``<name>.sql`` file per result.
+
+Each file states, over the input tables registered as views under their own
+names, what the dataset of the same name returns.  The test suite runs them
+next to the Spark plans and compares the results.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """``{dataset name: SQL text}`` for every reference query in this folder."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
