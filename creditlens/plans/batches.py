@@ -90,7 +90,8 @@ def decades_per_batch(credits: DataFrame, decades: Sequence[int] = schemas.DEFAU
 def credits_with_title_qid(credits: DataFrame, title_xwalk: DataFrame) -> DataFrame:
     """Every credit row with its title's collapsed QID, NULL for unlinked titles."""
     lookup = title_xwalk.select("tconst", F.col("QID").alias("title_QID"))
-    return join_left(credits.select("batch", "nconst", "tconst"), lookup, "tconst")
+    joined = join_left(credits.select("batch", "nconst", "tconst"), lookup, "tconst")
+    return joined.select("batch", "nconst", "tconst", "title_QID")
 
 
 def batch_rollup(credits: DataFrame, batch: str = "batch") -> DataFrame:

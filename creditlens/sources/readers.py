@@ -15,6 +15,9 @@ from creditlens import schemas
 from creditlens.functions.columns import dump_text
 from creditlens.sources import storage
 
+# A null marker that never occurs in a written report (the NUL character).
+_NEVER = "\u0000"
+
 
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """One Parquet table as stored; with ``schema``, only those columns, by name."""
@@ -101,17 +104,21 @@ def file_names(spark: SparkSession, root: str, pattern: str = "*.parquet", file_
     return spark.createDataFrame([(n,) for n in names], T.StructType([T.StructField(file_column, T.StringType())]))
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, null_text: str = "NA") -> DataFrame:
     """A published CSV report read back as text rows, in file order.
 
     The header names the columns; every column is text; a field that is exactly
-    ``NA`` is NULL; quoted fields lose their quotes and doubled inner quotes
-    become one.
+    ``NA`` is NULL; an empty field is empty text; quoted fields lose their
+    quotes and doubled inner quotes become one.
+
+    Spark's CSV parser returns NULL for an unquoted empty field whatever the
+    options, so the file is read with a null marker that never occurs (so that
+    only empty fields come back NULL) and the two cases are mapped afterwards.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("nullValue", "NA")
+        .option("nullValue", _NEVER)
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
@@ -121,5 +128,10 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     cols = raw.columns
-    ordered = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn("_pos", F.monotonically_increasing_id())
+    fields = {
+        c: F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == F.lit(null_text), F.lit(None)).otherwise(F.col(c))
+        for c in cols
+    }
+    ordered = raw.withColumns(fields).withColumn("_file", F.col("_metadata.file_path"))
+    ordered = ordered.withColumn("_pos", F.monotonically_increasing_id())
     return ordered.orderBy("_file", "_pos").select(*cols)
