@@ -80,14 +80,29 @@ def rollup_measures(year: str = "iYear") -> list[Column]:
     ]
 
 
+def by_person(credits: DataFrame) -> DataFrame:
+    """Known-for credits hash-partitioned by person.
+
+    All known-for credits of a person come from the title list in that
+    person's own input row, so a person's share of the credits is bounded by
+    one row.  Partitioning the raw credits by person once lets the per-person
+    rollups below (two distinct counts, the year list, the flags) run inside
+    that partitioning, with no further exchange: one shuffle instead of the
+    two of Spark's expanded distinct-count plan.  Rollups over arbitrary credit
+    exports, where one person can hold a large share of all rows, keep the
+    partially aggregated plan instead (``plans.batches``).
+    """
+    return credits.repartition("nconst")
+
+
 def segment_person_stats(credits: DataFrame) -> DataFrame:
     """Per segment and person: ``content``, ``contentQID`` and the year range."""
-    return segmented_credits(credits).groupBy("segment", "nconst").agg(*rollup_measures())
+    return segmented_credits(by_person(credits)).groupBy("segment", "nconst").agg(*rollup_measures())
 
 
 def person_stats(credits: DataFrame) -> DataFrame:
     """Per person over all credits: ``content``, ``contentQID`` and the year range."""
-    return credits.groupBy("nconst").agg(*rollup_measures())
+    return by_person(credits).groupBy("nconst").agg(*rollup_measures())
 
 
 def years_list(year: str = "iYear") -> Column:
@@ -106,7 +121,7 @@ def profile_flags() -> list[Column]:
 
 def person_profile(credits: DataFrame, people_xwalk: DataFrame) -> DataFrame:
     """Per credited person: rollup, all years, six segment flags and the person's own QID."""
-    rolled = credits.groupBy("nconst").agg(*rollup_measures(), years_list().alias("iYears"), *profile_flags())
+    rolled = by_person(credits).groupBy("nconst").agg(*rollup_measures(), years_list().alias("iYears"), *profile_flags())
     profile = join_left(rolled, people_xwalk, "nconst")
     return profile.select(
         "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear", "iYears",
