@@ -82,9 +82,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_anti(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
-    """Left rows whose key equals no right key; NULL right keys hide nothing."""
+    """Left rows whose key equals no right key; NULL right keys hide nothing.
+
+    The right keys are made distinct first.  Adaptive skew handling can split
+    only the left side of an anti-join, so a hot key on the right (a title
+    credited a million times) would otherwise land whole in one task; the
+    distinct collapses it map-side, and its hash partitioning is reused by the
+    join, so this costs no extra shuffle.
+    """
     right_key = right_key or left_key
-    keys = right.select(F.col(right_key).alias("_anti_key")).where(F.col("_anti_key").isNotNull())
+    keys = right.select(F.col(right_key).alias("_anti_key")).where(F.col("_anti_key").isNotNull()).distinct()
     return left.join(keys, on=left[left_key] == keys["_anti_key"], how="left_anti")
 
 
