@@ -55,17 +55,65 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- joins
 #
-# No join carries a broadcast hint: every side here grows with the data.  The
-# planner broadcasts a side only when its measured size is under
-# spark.sql.autoBroadcastJoinThreshold (re-checked at run time by adaptive
-# execution) and otherwise uses a sort-merge join; adaptive skew handling
-# splits oversized partitions of the preserved side.
+# The only broadcast hint is ``join_lookup``'s, on at most MAX_HOT_KEYS lookup
+# rows; every other side grows with the data.  The planner broadcasts such a
+# side only when its measured size is under spark.sql.autoBroadcastJoinThreshold
+# (re-checked at run time by adaptive execution) and otherwise uses a
+# sort-merge join; adaptive skew handling splits oversized partitions of the
+# preserved side when both sides are shuffled for the join.
 
 def join_left(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Every left row, with right attributes where the key matches, else NULL."""
     return left.join(right, on=on, how="left")
 
 
+# A key is hot when it holds more left rows than one task should join: about
+# 128 MB of narrow credit rows.  At most this many of the heaviest keys are
+# split off, which bounds the broadcast lookup rows.
+HOT_KEY_ROWS = 2_000_000
+MAX_HOT_KEYS = 64
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """The heaviest non-NULL values of ``key`` with at least ``min_rows`` rows, at most ``limit``.
+
+    One counting job: per-key counts are combined map-side before the shuffle,
+    so a hot key is a single partial count per input task, and only the top
+    ``limit`` keys reach the driver.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), F.asc(key)).limit(limit)
+    return [row[0] for row in top.collect()]
+
+
+def join_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    min_rows: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``join_left`` to a lookup table holding at most one row per ``key``, hot keys split off.
+
+    A shuffle join sends all rows of a key to one task, so a key holding a
+    third of ``left`` makes one task do a third of the work.  Adaptive skew
+    handling cannot split it when the lookup side arrives already partitioned
+    by the key, as the output of an aggregate does.  Here the hot keys (see
+    ``hot_keys``) are joined by broadcasting their lookup rows, at most
+    ``max_hot`` rows because the lookup is unique per key, to the tasks that
+    read the left rows, so hot rows are never shuffled.  All other rows,
+    including any hot key beyond the first ``max_hot``, take the planner's
+    join; the result is the same rows as ``join_left``.
+    """
+    hot = hot_keys(left, key, min_rows, max_hot)
+    if not hot:
+        return join_left(left, right, key)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = left.where(is_hot).join(F.broadcast(right.where(is_hot)), on=key, how="left")
+    other_rows = join_left(left.where(F.col(key).isNull() | ~is_hot), right, key)
+    return hot_rows.unionByName(other_rows)
+
+
 def join_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left rows whose key has a right row (a left join that drops the unmatched)."""
     return left.join(right, on=on, how="inner")

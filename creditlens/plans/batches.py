@@ -23,7 +23,7 @@ from creditlens.functions.aggregates import (
     sum_or_zero,
 )
 from creditlens.functions.columns import bucket_floor, infinite_to_null
-from creditlens.operators.relational import agg_with_subtotals, filter_not_null, join_left, pivot_prefixed
+from creditlens.operators.relational import agg_with_subtotals, filter_not_null, join_left, join_lookup, pivot_prefixed
 from creditlens.plans.profiles import rollup_measures
 
 
@@ -88,9 +88,13 @@ def decades_per_batch(credits: DataFrame, decades: Sequence[int] = schemas.DEFAU
 
 
 def credits_with_title_qid(credits: DataFrame, title_xwalk: DataFrame) -> DataFrame:
-    """Every credit row with its title's collapsed QID, NULL for unlinked titles."""
+    """Every credit row with its title's collapsed QID, NULL for unlinked titles.
+
+    The crosswalk has one row per title, so a hot title's rows are joined
+    against its broadcast lookup row where they are read (``join_lookup``).
+    """
     lookup = title_xwalk.select("tconst", F.col("QID").alias("title_QID"))
-    joined = join_left(credits.select("batch", "nconst", "tconst"), lookup, "tconst")
+    joined = join_lookup(credits.select("batch", "nconst", "tconst"), lookup, "tconst")
     return joined.select("batch", "nconst", "tconst", "title_QID")
 
 

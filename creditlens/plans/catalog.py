@@ -22,6 +22,7 @@ from creditlens.operators.relational import (
     filter_not_sentinel,
     join_anti,
     join_left,
+    join_lookup,
     project_rename,
 )
 from creditlens.schemas import MISSING
@@ -95,11 +96,12 @@ def known_for_tokens(people: DataFrame) -> DataFrame:
 def person_credits(people: DataFrame, titles: DataFrame) -> DataFrame:
     """A row per person and listed title with the title's kind, year, adult flag and QID.
 
-    Titles absent from the catalog keep NULL attributes.  The hot title makes
-    one join key hold a large share of rows; the title side is unique per key,
-    so adaptive skew handling can split the credit side of that key freely.
+    Titles absent from the catalog keep NULL attributes.  A title that many
+    people list makes one join key hold a large share of rows; the title side
+    is unique per key, so ``join_lookup`` joins such titles against their
+    broadcast rows where the credits are read.
     """
-    return join_left(known_for_tokens(people), titles, "tconst").select(
+    return join_lookup(known_for_tokens(people), titles, "tconst").select(
         "nconst", "tconst", "iType", "iYear", "isAdult", "QID"
     )
 

@@ -11,7 +11,7 @@ from creditlens.functions import columns as C
 from creditlens.operators import relational as ops
 from creditlens.plans import catalog, profiles, reports
 from creditlens.sources import readers, sinks
-from tests.helpers import rows
+from tests.helpers import as_bag, rows
 
 
 def test_scan_tsv_keeps_columns_aligned_after_unclosed_quote(spark, tmp_dir):
@@ -67,6 +67,43 @@ def test_join_anti_ignores_null_keys_on_right(spark):
     assert [r.k for r in ops.join_anti(left, right, "k").collect()] == ["b"]
 
 
+def _skewed_credits(spark):
+    # one title holds most rows, with copies of one row; NULL and unmatched keys too
+    data = [("b1", f"nm{i % 7}", "tt1") for i in range(40)] + [("b1", "nm0", "tt1")] * 5
+    data += [("b2", "nm1", "tt2"), ("b2", "nm2", "tt2"), ("b2", "nm3", None), ("b3", "nm4", "tt9")]
+    data += [("b3", "nm5", "tt3")] * 12
+    return spark.createDataFrame(data, "batch string, nconst string, tconst string")
+
+
+def test_hot_keys_counts_and_limit(spark):
+    credits = _skewed_credits(spark)
+    assert ops.hot_keys(credits, "tconst", min_rows=10, limit=8) == ["tt1", "tt3"]
+    assert ops.hot_keys(credits, "tconst", min_rows=10, limit=1) == ["tt1"]
+    assert ops.hot_keys(credits, "tconst", min_rows=1000) == []
+
+
+def test_join_lookup_equals_left_join(spark):
+    credits = _skewed_credits(spark)
+    lookup = spark.createDataFrame([("tt1", "Q1"), ("tt2", None), ("tt3", "Q3"), ("tt4", "Q4")], "tconst string, QID string")
+    want = as_bag(ops.join_left(credits, lookup, "tconst").collect())
+    for min_rows, max_hot in [(10, 64), (10, 1), (1, 64), (1000, 64)]:
+        got = ops.join_lookup(credits, lookup, "tconst", min_rows=min_rows, max_hot=max_hot)
+        assert got.columns == ["tconst", "batch", "nconst", "QID"]
+        assert as_bag(got.collect()) == want
+
+
+def test_join_lookup_broadcasts_only_hot_lookup_rows(spark):
+    credits = _skewed_credits(spark)
+    lookup = spark.createDataFrame([("tt1", "Q1"), ("tt3", "Q3")], "tconst string, QID string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = ops.join_lookup(credits, lookup, "tconst", min_rows=10)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "Union" in plan
+
+
 def test_collapse_distinct_first_seen_and_na(spark):
     links = spark.createDataFrame(
         [("x", "Q9", 1), ("x", "Q10", 2), ("x", "Q9", 3), ("x", None, 4), ("x", "Q10", 2)], "imdb string, QID string, ord long"
