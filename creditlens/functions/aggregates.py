@@ -63,6 +63,7 @@ def collapse_distinct(
     out_key: str | None = None,
     out_value: str | None = None,
     sep: str = SEP,
+    count_as: str | None = None,
 ) -> DataFrame:
     """One row per ``key`` with its distinct ``value``s joined by ``sep``.
 
@@ -72,11 +73,14 @@ def collapse_distinct(
 
     The first aggregate runs on ``(key, value)``, so a key with many rows is
     split across tasks by value and rows delivered twice collapse map-side.
-    Only the distinct values of one key are ever gathered together.
+    Only the distinct values of one key are ever gathered together.  With
+    ``count_as``, a column of that name holds the number of distinct values
+    (NULL counting as one).
     """
     first_seen = F.min(order) if order else F.lit(0).cast("long")
     pairs = df.groupBy(key, value).agg(first_seen.alias("_first"))
     ordered = F.array_sort(F.collect_list(F.struct(F.col("_first"), F.col(value).alias("v"))))
+    counted = [count_rows().alias(count_as)] if count_as else []
     return pairs.groupBy(key).agg(
-        F.array_join(F.transform(ordered, lambda s: s["v"]), sep, "NA").alias(out_value or value)
+        F.array_join(F.transform(ordered, lambda s: s["v"]), sep, "NA").alias(out_value or value), *counted
     ).withColumnRenamed(key, out_key or key)

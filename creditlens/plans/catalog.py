@@ -44,6 +44,17 @@ def ids_per_qid(links: DataFrame) -> DataFrame:
     return collapse_distinct(links, "QID", "imdb", "ord")
 
 
+def shared_qids(links: DataFrame) -> DataFrame:
+    """``(QID, imdb, ids)``: QIDs linked to more than one id, with those ids in first-seen order.
+
+    One QID naming several people (or titles) is an ambiguous link: each of
+    those ids carries the same QID into the reports, so the set is reviewed
+    before publishing.  ``ids`` is the number of distinct ids.
+    """
+    collapsed = collapse_distinct(links, "QID", "imdb", "ord", count_as="ids")
+    return collapsed.where(F.col("ids") > 1)
+
+
 def people_enriched(name_basics: DataFrame, people_xwalk: DataFrame) -> DataFrame:
     """Every person as the dump reader reads them, with their collapsed QID or NULL."""
     people = as_dump_read(name_basics.select("nconst", "primaryName", "primaryProfession", "knownForTitles"))

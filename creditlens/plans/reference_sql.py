@@ -131,6 +131,13 @@ _DECADE_SUMS = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _DECADE_COL
 PEOPLE_CROSSWALK = _BASE + "SELECT * FROM people_xwalk"
 TITLE_CROSSWALK = _BASE + "SELECT * FROM title_xwalk"
 QID_TO_PEOPLE = "WITH q AS (" + _collapse("wd_people", "QID", "imdb", "QID", "imdb") + ") SELECT * FROM q"
+def _shared(table: str) -> str:
+    return f"""SELECT QID, string_agg(coalesce(imdb, 'NA'), ' || ' ORDER BY first_ord, imdb) AS imdb, count(*) AS ids
+    FROM (SELECT QID, imdb, min(ord) AS first_ord FROM {table} GROUP BY QID, imdb) GROUP BY QID HAVING count(*) > 1"""
+
+
+QIDS_SHARED_BY_PEOPLE = _shared("wd_people")
+QIDS_SHARED_BY_TITLES = _shared("wd_films")
 PEOPLE_ENRICHED = _BASE + "SELECT * FROM people"
 TITLES_ENRICHED = _BASE + "SELECT * FROM titles"
 UNKNOWN_PROFESSION = _BASE + "SELECT nconst, QID FROM people WHERE primaryProfession = '\\N'"
@@ -302,6 +309,8 @@ def reference_sql() -> dict[str, str]:
         "people_crosswalk": PEOPLE_CROSSWALK,
         "title_crosswalk": TITLE_CROSSWALK,
         "agg_collapse_distinct": QID_TO_PEOPLE,
+        "qid_shared_by_people": QIDS_SHARED_BY_PEOPLE,
+        "qid_shared_by_titles": QIDS_SHARED_BY_TITLES,
         "people_enriched": PEOPLE_ENRICHED,
         "titles_enriched": TITLES_ENRICHED,
         "unknown_profession": UNKNOWN_PROFESSION,
@@ -368,6 +377,7 @@ def reference_sql() -> dict[str, str]:
         "rerun_after_stop": REFRESH_MANIFEST,
         "ingest_and_segment_job": INGEST_MANIFEST,
         "people_crosswalk_stream": PEOPLE_CROSSWALK,
+        "title_crosswalk_stream": TITLE_CROSSWALK,
     }
     out.update({f"credits_{s}": sql for s, sql in CREDITS_BY_SEGMENT.items()})
     return out

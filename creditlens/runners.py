@@ -83,6 +83,14 @@ def agg_collapse_distinct(spark: SparkSession, d: str) -> DataFrame:
     return catalog.ids_per_qid(_table(spark, d, "wd_people"))
 
 
+def qid_shared_by_people(spark: SparkSession, d: str) -> DataFrame:
+    return catalog.shared_qids(_table(spark, d, "wd_people"))
+
+
+def qid_shared_by_titles(spark: SparkSession, d: str) -> DataFrame:
+    return catalog.shared_qids(_table(spark, d, "wd_films"))
+
+
 def people_enriched(spark: SparkSession, d: str) -> DataFrame:
     return _people(spark, d)
 

@@ -1,4 +1,4 @@
-"""The people crosswalk kept current while link rows keep arriving.
+"""The people and title crosswalks kept current while link rows keep arriving.
 
 Link rows land as Parquet files in a folder.  A Structured Streaming query
 keeps, per ``(imdb, QID)`` pair, the least ``ord`` seen so far, in Spark's
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens import schemas
-from creditlens.plans.catalog import people_crosswalk
+from creditlens.plans.catalog import people_crosswalk, title_crosswalk
 
 
 def pair_first_seen(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def pair_first_seen(links: DataFrame) -> DataFrame:
     return links.groupBy("imdb", "QID").agg(F.min("ord").alias("ord"))
 
 
-def start_people_crosswalk_stream(
+def start_crosswalk_stream(
     spark: SparkSession,
     landing_dir: str,
     changelog_dir: str,
@@ -37,10 +37,12 @@ def start_people_crosswalk_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_dir``) the crosswalk maintenance stream.
+    """Start (or resume from ``checkpoint_dir``) the maintenance stream of one link table.
 
-    With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running until stopped.
+    People and title link rows have the same shape, so one stream serves
+    either side; give each side its own folders.  With ``available_now`` the
+    query processes every file present and stops; otherwise it keeps running
+    until stopped.
     """
     reader = spark.readStream.schema(schemas.LINKS)
     if max_files_per_trigger:
@@ -59,7 +61,15 @@ def start_people_crosswalk_stream(
     return writer.start()
 
 
+def _changes(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    return spark.read.schema("imdb string, QID string, ord long, batch long").parquet(changelog_dir)
+
+
 def current_people_crosswalk(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """The crosswalk as of the last completed micro-batch: ``(nconst, QID)``."""
-    changes = spark.read.schema("imdb string, QID string, ord long, batch long").parquet(changelog_dir)
-    return people_crosswalk(changes)
+    """The people crosswalk as of the last completed micro-batch: ``(nconst, QID)``."""
+    return people_crosswalk(_changes(spark, changelog_dir))
+
+
+def current_title_crosswalk(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """The title crosswalk as of the last completed micro-batch: ``(tconst, QID)``."""
+    return title_crosswalk(_changes(spark, changelog_dir))

@@ -81,7 +81,7 @@ def test_stream_survives_restart_and_late_rows(spark, tmp_dir):
             "fetched_at", F.to_timestamp("fetched_at"))
         df.write.parquet(f"{landing}/arrival{i}")
         all_rows.extend(batch)
-        q = crosswalk_stream.start_people_crosswalk_stream(spark, f"{landing}/*", changes, ckpt)
+        q = crosswalk_stream.start_crosswalk_stream(spark, f"{landing}/*", changes, ckpt)
         q.awaitTermination()
     got = {r.nconst: r.QID for r in crosswalk_stream.current_people_crosswalk(spark, changes).collect()}
     batch_view = people_crosswalk(spark.createDataFrame([r[:3] for r in all_rows], "imdb string, QID string, ord long"))

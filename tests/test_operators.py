@@ -104,6 +104,16 @@ def test_join_lookup_broadcasts_only_hot_lookup_rows(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "Union" in plan
 
 
+def test_shared_qids_keeps_only_ambiguous_links(spark):
+    links = spark.createDataFrame(
+        [("nm2", "Q1", 5), ("nm1", "Q1", 3), ("nm2", "Q1", 1), ("nm2", "Q1", 1), ("nm3", "Q2", 2),
+         ("nm3", "Q2", 2), (None, "Q3", 4), ("nm4", "Q3", 6)],
+        "imdb string, QID string, ord long",
+    )
+    got = sorted(rows(catalog.shared_qids(links)))
+    assert got == [("Q1", "nm2 || nm1", 2), ("Q3", "NA || nm4", 2)]
+
+
 def test_collapse_distinct_first_seen_and_na(spark):
     links = spark.createDataFrame(
         [("x", "Q9", 1), ("x", "Q10", 2), ("x", "Q9", 3), ("x", None, 4), ("x", "Q10", 2)], "imdb string, QID string, ord long"

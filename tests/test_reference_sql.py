@@ -60,6 +60,8 @@ QUERIES = {
     "parse_number": runners.parse_number_query,
     "bucket_floor": runners.bucket_floor_query,
     "percent_rounded": runners.percent_rounded_query,
+    "qid_shared_by_people": runners.qid_shared_by_people,
+    "qid_shared_by_titles": runners.qid_shared_by_titles,
     "agg_count": runners.agg_count,
     "agg_distinct": runners.agg_distinct,
     "agg_distinct_with_null": runners.agg_distinct_with_null,
