@@ -137,7 +137,7 @@ def _ingest(run: _Run, cat: Catalog) -> DataFrame:
     run.publish("unreferenced_titles", catalog.unreferenced_titles(cat.titles, cat.credits))
     segmented = run.stage("segmented_credits", label_segments(cat.credits))
     run.publish_parts(SEGMENT_DATASETS, segmented, "segment")
-    stats = profiles.by_person(segmented).groupBy("segment", "nconst").agg(*profiles.rollup_measures())
+    stats = profiles.by_person(segmented).groupBy("segment", "nconst").agg(*profiles.person_measures())
     run.publish_parts({s: f"segment_person_stats/{s}" for s in schemas.SEGMENT_NAMES}, stats, "segment")
     return professions
 

@@ -80,6 +80,23 @@ def rollup_measures(year: str = "iYear") -> list[Column]:
     ]
 
 
+def person_measures(year: str = "iYear") -> list[Column]:
+    """``rollup_measures`` for groups of one person's known-for credits.
+
+    Such a group is bounded by one input row, so its distinct titles and QIDs
+    are counted as the sizes of the group's value sets.  Unlike distinct
+    counts, sets need no row expansion, and they share one aggregate with the
+    year list and the flags.
+    """
+    y = F.col(year).cast("int")
+    return [
+        F.size(F.collect_set("tconst")).cast("long").alias("content"),
+        F.size(F.collect_set("QID")).cast("long").alias("contentQID"),
+        F.min(y).alias("minReleaseYear"),
+        F.max(y).alias("maxReleaseYear"),
+    ]
+
+
 def by_person(credits: DataFrame) -> DataFrame:
     """Known-for credits hash-partitioned by person.
 
@@ -87,8 +104,7 @@ def by_person(credits: DataFrame) -> DataFrame:
     person's own input row, so a person's share of the credits is bounded by
     one row.  Partitioning the raw credits by person once lets the per-person
     rollups below (two distinct counts, the year list, the flags) run inside
-    that partitioning, with no further exchange: one shuffle instead of the
-    two of Spark's expanded distinct-count plan.  Rollups over arbitrary credit
+    that partitioning, with no further exchange.  Rollups over arbitrary credit
     exports, where one person can hold a large share of all rows, keep the
     partially aggregated plan instead (``plans.batches``).
     """
@@ -97,12 +113,12 @@ def by_person(credits: DataFrame) -> DataFrame:
 
 def segment_person_stats(credits: DataFrame) -> DataFrame:
     """Per segment and person: ``content``, ``contentQID`` and the year range."""
-    return segmented_credits(by_person(credits)).groupBy("segment", "nconst").agg(*rollup_measures())
+    return segmented_credits(by_person(credits)).groupBy("segment", "nconst").agg(*person_measures())
 
 
 def person_stats(credits: DataFrame) -> DataFrame:
     """Per person over all credits: ``content``, ``contentQID`` and the year range."""
-    return by_person(credits).groupBy("nconst").agg(*rollup_measures())
+    return by_person(credits).groupBy("nconst").agg(*person_measures())
 
 
 def years_list(year: str = "iYear") -> Column:
@@ -121,7 +137,7 @@ def profile_flags() -> list[Column]:
 
 def person_profile(credits: DataFrame, people_xwalk: DataFrame) -> DataFrame:
     """Per credited person: rollup, all years, six segment flags and the person's own QID."""
-    rolled = by_person(credits).groupBy("nconst").agg(*rollup_measures(), years_list().alias("iYears"), *profile_flags())
+    rolled = by_person(credits).groupBy("nconst").agg(*person_measures(), years_list().alias("iYears"), *profile_flags())
     profile = join_left(rolled, people_xwalk, "nconst")
     return profile.select(
         "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear", "iYears",
