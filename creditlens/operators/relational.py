@@ -179,11 +179,22 @@ def pivot_prefixed(
     values amounts to, done in a single aggregate (one shuffle, map-side
     partial sums) instead of two.
     """
+    return df.groupBy(*group_cols).agg(*pivot_cells(label, values, prefix, measure, null_name))
+
+
+def pivot_cells(
+    label: str | Column,
+    values: Sequence,
+    prefix: str,
+    measure: Column | None = None,
+    null_name: str = "NA",
+) -> list[Column]:
+    """The aggregate expressions of ``pivot_prefixed``, to combine with other measures."""
     lab = F.col(label) if isinstance(label, str) else label
     m = measure if measure is not None else F.lit(1).cast("long")
     cells = [F.sum(F.when(lab == F.lit(v), m)).alias(f"{prefix}{v}") for v in values]
     cells.append(F.sum(F.when(lab.isNull(), m)).alias(f"{prefix}{null_name}"))
-    return df.groupBy(*group_cols).agg(*cells)
+    return cells
 
 
 # ---------------------------------------------------------------------- sorts

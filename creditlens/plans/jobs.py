@@ -157,9 +157,16 @@ def ingest_and_segment_job(
 
 
 def _members(run: _Run, cat: Catalog, professions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    profile = run.publish("person_profile", profiles.person_profile(cat.credits, cat.people_xwalk))
-    members = run.stage("profession_members", reports.profession_members(professions, profile))
-    return profile, members
+    """Publish the profile; stage the members with their decade cells.
+
+    Profile and decade cells come from one per-person aggregate, staged once.
+    """
+    rollup = run.stage("person_rollup", profiles.person_rollup(cat.credits, cat.people_xwalk))
+    run.publish("person_profile", rollup.select(*profiles.PROFILE_COLUMNS))
+    members = run.stage(
+        "profession_members", reports.profession_members(professions, rollup, profiles.decade_columns())
+    )
+    return rollup, members
 
 
 def _leftovers(run: _Run) -> DataFrame:
@@ -180,12 +187,12 @@ def full_refresh_job(
     run = _Run(spark, out_root, on_written)
     cat = _catalog(run, inputs)
     professions = _ingest(run, cat)
-    _profile, members = _members(run, cat, professions)
-    decades = run.publish("person_decades", profiles.person_decades(cat.credits))
+    rollup, members = _members(run, cat, professions)
+    run.publish("person_decades", profiles.decades_of(rollup))
     _leftovers(run)
     report = run.publish("profession_report", reports.profession_report(members))
     run.publish_csv("profession_report_csv", reports.order_report(report))
-    decade_report = run.publish("profession_decade_report", reports.profession_decade_report(members, decades))
+    decade_report = run.publish("profession_decade_report", reports.profession_decade_report(members))
     run.publish_csv("profession_decade_report_csv", reports.order_report(decade_report))
     manifest = run.manifest(REFRESH_DATASETS)
     run.pub.finish()
@@ -202,7 +209,7 @@ def profession_report_job(spark: SparkSession, inputs: Inputs, out_root: str) ->
     run.publish("unknown_profession", catalog.unknown_profession(cat.people))
     run.publish("unreferenced_titles", catalog.unreferenced_titles(cat.titles, cat.credits))
     professions = run.stage("person_professions", catalog.person_professions(cat.people))
-    _profile, members = _members(run, cat, professions)
+    _rollup, members = _members(run, cat, professions)
     report = run.publish("profession_report", reports.profession_report(members))
     csv_file = run.publish_csv("profession_report_csv", reports.order_report(report))
     review = _leftovers(run)
@@ -215,9 +222,8 @@ def decade_report_job(spark: SparkSession, inputs: Inputs, out_root: str) -> tup
     run = _Run(spark, out_root, None)
     cat = _catalog(run, inputs)
     professions = run.stage("person_professions", catalog.person_professions(cat.people))
-    _profile, members = _members(run, cat, professions)
-    decades = run.stage("person_decades", profiles.person_decades(cat.credits))
-    report = run.publish("profession_decade_report", reports.profession_decade_report(members, decades))
+    _rollup, members = _members(run, cat, professions)
+    report = run.publish("profession_decade_report", reports.profession_decade_report(members))
     csv_file = run.publish_csv("profession_decade_report_csv", reports.order_report(report))
     run.pub.finish()
     return reports.order_report(report), csv_file

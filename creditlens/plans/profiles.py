@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditlens import schemas
 from creditlens.functions.aggregates import any_flag, count_distinct
 from creditlens.functions.columns import bucket_floor
-from creditlens.operators.relational import filter_equals, filter_in_list, join_left, pivot_prefixed
+from creditlens.operators.relational import filter_equals, filter_in_list, join_left, pivot_cells, pivot_prefixed
 from creditlens.sources.sinks import label_segments, segment_rules
 
 
@@ -135,14 +135,9 @@ def profile_flags() -> list[Column]:
     return [any_flag(rule).alias(flag_of[name]) for name, rule in segment_rules()]
 
 
-def person_profile(credits: DataFrame, people_xwalk: DataFrame) -> DataFrame:
-    """Per credited person: rollup, all years, six segment flags and the person's own QID."""
-    rolled = by_person(credits).groupBy("nconst").agg(*person_measures(), years_list().alias("iYears"), *profile_flags())
-    profile = join_left(rolled, people_xwalk, "nconst")
-    return profile.select(
-        "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear", "iYears",
-        *schemas.FLAG_COLUMNS, "QID",
-    )
+PROFILE_COLUMNS = (
+    "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear", "iYears", *schemas.FLAG_COLUMNS, "QID",
+)
 
 
 def decade_columns(decades: Sequence[int] = schemas.DEFAULT_DECADES, prefix: str = "decade_") -> list[str]:
@@ -150,6 +145,36 @@ def decade_columns(decades: Sequence[int] = schemas.DEFAULT_DECADES, prefix: str
     return [f"{prefix}{d}" for d in decades] + [f"{prefix}NA"]
 
 
+def decade_cells(decades: Sequence[int] = schemas.DEFAULT_DECADES, year: str = "iYear") -> list[Column]:
+    """Credit rows per listed decade, NULL-year rows under ``decade_NA``; empty cells NULL."""
+    return pivot_cells(bucket_floor(year), list(decades), "decade_")
+
+
+def person_rollup(
+    credits: DataFrame, people_xwalk: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECADES
+) -> DataFrame:
+    """Per credited person, the profile columns followed by the decade cells, in one aggregate.
+
+    The profile and the decade histogram group the same credits by the same
+    person, so one shuffle of the credits serves both; selecting either part
+    alone lets Catalyst drop the other part's aggregates.
+    """
+    rolled = by_person(credits).groupBy("nconst").agg(
+        *person_measures(), years_list().alias("iYears"), *profile_flags(), *decade_cells(decades)
+    )
+    return join_left(rolled, people_xwalk, "nconst").select(*PROFILE_COLUMNS, *decade_columns(decades))
+
+
+def person_profile(credits: DataFrame, people_xwalk: DataFrame) -> DataFrame:
+    """Per credited person: rollup, all years, six segment flags and the person's own QID."""
+    return person_rollup(credits, people_xwalk).select(*PROFILE_COLUMNS)
+
+
+def decades_of(rollup: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECADES) -> DataFrame:
+    """The per-person decade histogram part of ``person_rollup``."""
+    return rollup.select("nconst", *decade_columns(decades))
+
+
 def person_decades(credits: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECADES) -> DataFrame:
     """Per credited person, credit rows per decade as one wide row (empty cells NULL)."""
     return pivot_prefixed(credits, ["nconst"], bucket_floor("iYear"), list(decades), "decade_")

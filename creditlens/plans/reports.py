@@ -33,10 +33,14 @@ SUMMARY = "Summary"
 PROFILE_MEASURES = ("content", "contentQID", "minReleaseYear", "maxReleaseYear", *schemas.FLAG_COLUMNS, "QID")
 
 
-def profession_members(professions: DataFrame, profile: DataFrame) -> DataFrame:
-    """Distinct ``(nconst, knownForProfession)`` of credited people, with their profile measures."""
+def profession_members(professions: DataFrame, profile: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``(nconst, knownForProfession)`` of credited people, with their profile measures.
+
+    ``extra`` names further per-person columns of ``profile`` to carry, such as
+    the decade cells of ``profiles.person_rollup``.
+    """
     memberships = distinct_rows(professions, "nconst", "knownForProfession")
-    return join_matched(memberships, profile.select("nconst", *PROFILE_MEASURES), "nconst")
+    return join_matched(memberships, profile.select("nconst", *PROFILE_MEASURES, *extra), "nconst")
 
 
 def member_measures(
@@ -113,12 +117,18 @@ def profession_report(members: DataFrame) -> DataFrame:
     return order_report(report.select(*names))
 
 
-def members_with_decades(members: DataFrame, decades_wide: DataFrame) -> DataFrame:
-    """Members with their person's decade cells (every credited person has a row)."""
-    return join_matched(members, decades_wide, "nconst")
+def members_with_decades(members: DataFrame, decades_wide: DataFrame | None) -> DataFrame:
+    """Members with their person's decade cells (every credited person has a row).
 
+    With ``decades_wide`` None the members already carry the cells (built
+    from ``profiles.person_rollup``), and no join is needed.
+    """
+    return members if decades_wide is None else join_matched(members, decades_wide, "nconst")
 
-def profession_decades(members: DataFrame, decades_wide: DataFrame, decades=schemas.DEFAULT_DECADES) -> DataFrame:
+
+def profession_decades(
+    members: DataFrame, decades_wide: DataFrame | None = None, decades=schemas.DEFAULT_DECADES
+) -> DataFrame:
     """Per profession, the members' credits per decade; all-NULL cells stay NULL."""
     cols = decade_columns(decades)
     return members_with_decades(members, decades_wide).groupBy("knownForProfession").agg(
@@ -127,7 +137,7 @@ def profession_decades(members: DataFrame, decades_wide: DataFrame, decades=sche
 
 
 def profession_content_decades(
-    members: DataFrame, decades_wide: DataFrame, decades=schemas.DEFAULT_DECADES
+    members: DataFrame, decades_wide: DataFrame | None = None, decades=schemas.DEFAULT_DECADES
 ) -> DataFrame:
     """Per profession and credit count, the members' credits per decade."""
     cols = decade_columns(decades)
@@ -137,7 +147,7 @@ def profession_content_decades(
 
 
 def profession_decade_report(
-    members: DataFrame, decades_wide: DataFrame, decades=schemas.DEFAULT_DECADES
+    members: DataFrame, decades_wide: DataFrame | None = None, decades=schemas.DEFAULT_DECADES
 ) -> DataFrame:
     """The decade report: the report's rows and order, QIDs counted without NULL,
     years as ``minKnownForYear``/``maxKnownForYear``, then the decade sums.

@@ -57,6 +57,11 @@ def _members(spark, d):
     return reports.profession_members(_professions(spark, d), _profile(spark, d))
 
 
+def _members_decades(spark, d):
+    rollup = profiles.person_rollup(_credits(spark, d), _people_xwalk(spark, d))
+    return reports.profession_members(_professions(spark, d), rollup, profiles.decade_columns())
+
+
 def _decades(spark, d):
     return profiles.person_decades(_credits(spark, d))
 
@@ -295,11 +300,11 @@ def profession_by_content(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profession_decades(spark: SparkSession, d: str) -> DataFrame:
-    return reports.profession_decades(_members(spark, d), _decades(spark, d))
+    return reports.profession_decades(_members_decades(spark, d))
 
 
 def profession_content_decades(spark: SparkSession, d: str) -> DataFrame:
-    return reports.profession_content_decades(_members(spark, d), _decades(spark, d))
+    return reports.profession_content_decades(_members_decades(spark, d))
 
 
 def profession_report(spark: SparkSession, d: str) -> DataFrame:
@@ -307,7 +312,7 @@ def profession_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profession_decade_report(spark: SparkSession, d: str) -> DataFrame:
-    return reports.profession_decade_report(_members(spark, d), _decades(spark, d))
+    return reports.profession_decade_report(_members_decades(spark, d))
 
 
 def derive_columns(spark: SparkSession, d: str) -> DataFrame:
