@@ -74,13 +74,17 @@ HOT_KEY_ROWS = 2_000_000
 MAX_HOT_KEYS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> list:
     """The heaviest non-NULL values of ``key`` with at least ``min_rows`` rows, at most ``limit``.
 
+    ``min_rows`` and ``limit`` default to ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
+
     One counting job: per-key counts are combined map-side before the shuffle,
     so a hot key is a single partial count per input task, and only the top
     ``limit`` keys reach the driver.
     """
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    limit = MAX_HOT_KEYS if limit is None else limit
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     top = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), F.asc(key)).limit(limit)
     return [row[0] for row in top.collect()]
@@ -90,8 +94,8 @@ def join_lookup(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    min_rows: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
+    min_rows: int | None = None,
+    max_hot: int | None = None,
 ) -> DataFrame:
     """``join_left`` to a lookup table holding at most one row per ``key``, hot keys split off.
 

@@ -3,6 +3,8 @@
 import pytest
 
 from creditlens import runners
+from creditlens.operators import relational
+from tests.helpers import as_bag
 
 NAMES = ["profession_report", "profession_decade_report", "person_profile", "segment_person_stats",
          "join_left", "agg_distinct", "unreferenced_titles", "people_crosswalk"]
@@ -28,3 +30,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_credit_scan_is_pruned(spark, sf001):
     plan = _plan(runners.agg_count(spark, sf001))
     assert "ReadSchema: struct<tconst:string>" in plan
+
+
+def test_hot_title_split_keeps_every_credit_row(spark, sf001, monkeypatch):
+    plain = as_bag(runners.join_left(spark, sf001).collect())
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
+    credits = runners._batches(spark, sf001)
+    assert relational.hot_keys(credits, "tconst")
+    split = runners.join_left(spark, sf001)
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    assert as_bag(split.collect()) == plain
