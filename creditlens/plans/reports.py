@@ -38,8 +38,12 @@ def profession_members(professions: DataFrame, profile: DataFrame, extra: Sequen
 
     ``extra`` names further per-person columns of ``profile`` to carry, such as
     the decade cells of ``profiles.person_rollup``.
+
+    A person's professions come from their own row, so the profession rows are
+    partitioned by person once; the distinct and the join with the profile
+    both run inside that partitioning instead of shuffling twice.
     """
-    memberships = distinct_rows(professions, "nconst", "knownForProfession")
+    memberships = distinct_rows(professions.repartition("nconst"), "nconst", "knownForProfession")
     return join_matched(memberships, profile.select("nconst", *PROFILE_MEASURES, *extra), "nconst")
 
 
