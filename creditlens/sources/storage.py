@@ -89,13 +89,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's checkpoint directory.
 
     Spark's ``spark.checkpoint.dir`` (or a directory set on the context) names a
-    folder every executor can reach.  Only when neither is set, as in local
-    tests, a fresh temporary folder is created and set as checkpoint directory.
+    folder every executor can reach.  Only when neither is set and the session
+    runs in local mode, as in tests, a fresh temporary folder is created and set
+    as checkpoint directory; on a cluster an unset directory is an error, since
+    a folder local to one machine is not shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
