@@ -107,7 +107,9 @@ def join_lookup(
     ``max_hot`` rows because the lookup is unique per key, to the tasks that
     read the left rows, so hot rows are never shuffled.  All other rows,
     including any hot key beyond the first ``max_hot``, take the planner's
-    join; the result is the same rows as ``join_left``.
+    join; the result is the same rows as ``join_left``.  ``left`` is read by
+    the counting job and by both branches, so it should be a scan or a staged
+    table, not an expensive plan.
     """
     hot = hot_keys(left, key, min_rows, max_hot)
     if not hot:
