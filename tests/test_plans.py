@@ -4,6 +4,7 @@ import pytest
 
 from creditlens import runners
 from creditlens.operators import relational
+from creditlens.plans import profiles
 from tests.helpers import as_bag
 
 NAMES = ["profession_report", "profession_decade_report", "person_profile", "segment_person_stats",
@@ -40,3 +41,11 @@ def test_hot_title_split_keeps_every_credit_row(spark, sf001, monkeypatch):
     split = runners.join_left(spark, sf001)
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
     assert as_bag(split.collect()) == plain
+
+
+def test_rollup_decade_cells_equal_the_pivot(spark, sf001):
+    credits = runners._credits(spark, sf001)
+    rollup = profiles.person_rollup(credits, runners._people_xwalk(spark, sf001))
+    assert as_bag(profiles.decades_of(rollup).collect()) == as_bag(profiles.person_decades(credits).collect())
+    profile = profiles.person_profile(credits, runners._people_xwalk(spark, sf001))
+    assert "decade_" not in profile._jdf.queryExecution().optimizedPlan().toString()
