@@ -311,6 +311,10 @@ def profession_report(spark: SparkSession, d: str) -> DataFrame:
     return _report(spark, d)
 
 
+def profession_report_approx(spark: SparkSession, d: str) -> DataFrame:
+    return reports.profession_report_approx(_members(spark, d))
+
+
 def profession_decade_report(spark: SparkSession, d: str) -> DataFrame:
     return reports.profession_decade_report(_members_decades(spark, d))
 

@@ -4,7 +4,7 @@ import pytest
 
 from creditlens import runners
 from creditlens.operators import relational
-from creditlens.plans import profiles
+from creditlens.plans import profiles, reports
 from tests.helpers import as_bag
 
 NAMES = ["profession_report", "profession_decade_report", "person_profile", "segment_person_stats",
@@ -49,3 +49,15 @@ def test_rollup_decade_cells_equal_the_pivot(spark, sf001):
     assert as_bag(profiles.decades_of(rollup).collect()) == as_bag(profiles.person_decades(credits).collect())
     profile = profiles.person_profile(credits, runners._people_xwalk(spark, sf001))
     assert "decade_" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_approximate_report_is_exact_below_threshold_and_close_above(spark, sf001):
+    members = runners._members(spark, sf001)
+    exact = reports.profession_report(members).collect()
+    recounted = reports.profession_report_approx(members, exact_below=10**9).collect()
+    assert [tuple(r) for r in recounted] == [tuple(r) for r in exact]
+    estimated = reports.profession_report_approx(members, exact_below=0).collect()
+    assert [r.knownForProfession for r in estimated] == [r.knownForProfession for r in exact]
+    for got, want in zip(estimated, exact):
+        assert got.asDict() | {"in_wikidata": 0} == want.asDict() | {"in_wikidata": 0}
+        assert abs(got.in_wikidata - want.in_wikidata) <= max(1, 0.05 * want.in_wikidata)
