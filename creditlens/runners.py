@@ -121,7 +121,8 @@ def person_credits(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unreferenced_titles(spark: SparkSession, d: str) -> DataFrame:
-    return catalog.unreferenced_titles(_titles(spark, d), _credits(spark, d))
+    # Only the credits' title ids matter, and they are the listed known-for ids.
+    return catalog.unreferenced_titles(_titles(spark, d), catalog.known_for_tokens(_people(spark, d)))
 
 
 def explode_delimited(spark: SparkSession, d: str) -> DataFrame:
