@@ -24,8 +24,8 @@ from creditlens.llm.work import Work
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands of signature coordinates; documents that agree on a whole band are compared.
-#: Of pairs with similarity 0.8, 99.9% agree on a band.
-BANDS, ROWS = 40, 8
+#: Of pairs with similarity 0.8, 99.4% agree on a band, and 2% of those with 0.5.
+BANDS, ROWS = 72, 12
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -90,8 +90,9 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for r in range(ROWS):
                 keys = mix(keys * GOLDEN + found[:, :, r])
             some = found[:, 0, 0] != _EMPTY
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[some].ravel().view(np.int64)), pa.array(np.repeat(docs[lo:hi][some], BANDS))], ["band", "doc"])
+            offsets = pa.array(np.arange(some.sum() + 1) * BANDS, pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(keys[some].ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(docs[lo:hi][some]), lists], ["doc", "bands"])
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +120,23 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shares, pa.float64())], ["a", "b", "similarity"])
 
 
-def _links(texts: DataFrame, work: Work) -> DataFrame:
+def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     """Links between similar documents of ``doc, text``, enough of them to connect each class.
 
+    Only the documents in ``first`` count, one for each distinct text.
+
     In every band group all members are compared with a few pivots.  Those that match one
-    are settled there; the others go on among themselves with four times as many pivots,
+    are settled there; the others go on among themselves with twice as many pivots,
     until nobody is left.  So a group of any size costs a few rows per member, not all pairs.
     """
-    bands = work.table(texts.mapInArrow(_bands, "band long, doc long"))
+    # Signatures are far smaller than texts, so these are thinned out instead.  Neither side of the
+    # joins with texts or signatures stays small as tables grow: both are merged, never broadcast.
+    signed = texts.mapInArrow(_bands, "doc long, bands array<long>").join(first.select("doc").hint("merge"), "doc")
+    bands = work.table(signed.select(F.explode("bands").alias("band"), "doc"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     waiting = work.table(bands.join(work.table(shared), "band"))
     work.drop(bands)
-    profiles = work.table(texts.join(waiting.select("doc").distinct(), "doc").mapInArrow(_profiles, "doc long, profile binary"))
+    profiles = work.table(texts.join(waiting.select("doc").distinct().hint("merge"), "doc").mapInArrow(_profiles, "doc long, profile binary"))
     links, pivots = [], 1
     while not waiting.isEmpty():
         slot = F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
@@ -145,7 +151,7 @@ def _links(texts: DataFrame, work: Work) -> DataFrame:
         settled = tried.join(near, ["doc", "pivot"]).select("band", "doc").unionByName(tried.where("doc = pivot").select("band", "doc"))
         left = waiting.join(settled.distinct(), ["band", "doc"], "left_anti")
         open_bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-        waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 4
+        waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 2
     if not links:
         return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
     found = links[0]
@@ -168,8 +174,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     sha = F.unhex(F.coalesce(F.md5(F.col("text").cast("binary")), F.md5(F.concat(F.lit("null "), F.col("doc_id")).cast("binary"))))
     keys = work.table(rows.select("doc_id", sha.alias("sha")))
     first = work.table(keys.groupBy("sha").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")))
-    texts = rows.where("text IS NOT NULL").join(first.select(F.col("doc").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("doc"), "text")
-    links = _links(texts, work).distinct()
+    texts = rows.where("text IS NOT NULL").withColumnRenamed("doc_id", "doc")
+    links = _links(texts, first, work).distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("links"))
     classes = components(links.select("a", "b"), work).withColumnRenamed("node", "doc")
     by_text = first.join(classes, "doc", "left").join(ends, "doc", "left").select(
