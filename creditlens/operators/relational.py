@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.sources import storage
 
 # ---------------------------------------------------------------- projections
 
@@ -67,57 +68,18 @@ def join_left(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return left.join(right, on=on, how="left")
 
 
-# A key is hot when it holds more left rows than one task should join: about
-# 128 MB of narrow credit rows.  At most this many of the heaviest keys are
-# split off, which bounds the broadcast lookup rows.
-HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 64
+def join_lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``join_left`` to a computed lookup table, with hot keys spread over several tasks.
 
-
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> list:
-    """The heaviest non-NULL values of ``key`` with at least ``min_rows`` rows, at most ``limit``.
-
-    ``min_rows`` and ``limit`` default to ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
-
-    One counting job: per-key counts are combined map-side before the shuffle,
-    so a hot key is a single partial count per input task, and only the top
-    ``limit`` keys reach the driver.
-    """
-    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    limit = MAX_HOT_KEYS if limit is None else limit
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), F.asc(key)).limit(limit)
-    return [row[0] for row in top.collect()]
-
-
-def join_lookup(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    min_rows: int | None = None,
-    max_hot: int | None = None,
-) -> DataFrame:
-    """``join_left`` to a lookup table holding at most one row per ``key``, hot keys split off.
-
-    A shuffle join sends all rows of a key to one task, so a key holding a
-    third of ``left`` makes one task do a third of the work.  Adaptive skew
-    handling cannot split it when the lookup side arrives already partitioned
-    by the key, as the output of an aggregate does.  Here the hot keys (see
-    ``hot_keys``) are joined by broadcasting their lookup rows, at most
-    ``max_hot`` rows because the lookup is unique per key, to the tasks that
-    read the left rows, so hot rows are never shuffled.  All other rows,
-    including any hot key beyond the first ``max_hot``, take the planner's
-    join; the result is the same rows as ``join_left``.  ``left`` is read by
-    the counting job and by both branches, so it should be a scan or a staged
-    table, not an expensive plan.
+    Adaptive execution splits the rows of a hot key only when both sides are
+    shuffled for the join itself.  A lookup that comes out of an aggregate is
+    partitioned by the key already, so it is written to the work folder first
+    and the join reads it back.
     """
-    hot = hot_keys(left, key, min_rows, max_hot)
-    if not hot:
-        return join_left(left, right, key)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = left.where(is_hot).join(F.broadcast(right.where(is_hot)), on=key, how="left")
-    other_rows = join_left(left.where(F.col(key).isNull() | ~is_hot), right, key)
-    return hot_rows.unionByName(other_rows)
+    spark = right.sparkSession
+    path = storage.new_work_dir(spark, "lookup")
+    right.write.parquet(path)
+    return join_left(left, spark.read.schema(right.schema).parquet(path), key)
 
 
 def join_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -90,8 +90,7 @@ def decades_per_batch(credits: DataFrame, decades: Sequence[int] = schemas.DEFAU
 def credits_with_title_qid(credits: DataFrame, title_xwalk: DataFrame) -> DataFrame:
     """Every credit row with its title's collapsed QID, NULL for unlinked titles.
 
-    The crosswalk has one row per title, so a hot title's rows are joined
-    against its broadcast lookup row where they are read (``join_lookup``).
+    ``join_lookup`` lets Spark spread a hot title's rows over several tasks.
     """
     lookup = title_xwalk.select("tconst", F.col("QID").alias("title_QID"))
     joined = join_lookup(credits.select("batch", "nconst", "tconst"), lookup, "tconst")

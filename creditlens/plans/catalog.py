@@ -108,9 +108,8 @@ def person_credits(people: DataFrame, titles: DataFrame) -> DataFrame:
     """A row per person and listed title with the title's kind, year, adult flag and QID.
 
     Titles absent from the catalog keep NULL attributes.  A title that many
-    people list makes one join key hold a large share of rows; the title side
-    is unique per key, so ``join_lookup`` joins such titles against their
-    broadcast rows where the credits are read.
+    people list makes one join key hold a large share of rows, which
+    ``join_lookup`` lets Spark spread over several tasks.
     """
     return join_lookup(known_for_tokens(people), titles, "tconst").select(
         "nconst", "tconst", "iType", "iYear", "isAdult", "QID"

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens import schemas
-from creditlens.functions.aggregates import count_distinct, count_distinct_where, count_rows
+from creditlens.functions.aggregates import count_distinct, count_rows
 from creditlens.functions.columns import dump_text, percent_rounded
-from creditlens.operators.relational import join_null_safe
 
 # Id shapes the joins rely on: a lower-case prefix and seven or more ASCII digits,
 # nothing else (anchored at both ends of the whole text).
@@ -87,25 +86,15 @@ def edge_case_profile(
     return out
 
 
-def profession_coverage_approx(professions: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Profession coverage with the linked-people count estimated by HyperLogLog++.
+def profession_coverage_approx(professions: DataFrame, log_size: int = 14) -> DataFrame:
+    """Profession coverage with the linked-people count estimated by a theta sketch.
 
-    ``n`` is exact.  ``nQID`` comes from ``approx_count_distinct`` with relative
-    standard deviation ``rsd`` (1% by default, so a 5% error is a five-sigma
-    event); sketches are merged map-side, so the cost does not grow with the
-    largest group.  Groups whose estimate is below ``exact_below`` are counted
-    exactly in a second pass over only their rows, which makes every small
-    count exact.
+    ``n`` is exact.  A sketch keeps up to ``2 ** log_size`` hashes per group: smaller
+    counts are exact, larger ones within about 1%.  Sketches merge map-side, so one
+    pass suffices and its cost does not grow with the largest group.
     """
     linked = F.when(F.col("QID").isNotNull(), F.col("nconst"))
-    groups = professions.groupBy("knownForProfession").agg(
-        count_rows().alias("n"), F.approx_count_distinct(linked, rsd).alias("_est")
+    out = professions.groupBy("knownForProfession").agg(
+        count_rows().alias("n"), F.theta_sketch_estimate(F.theta_sketch_agg(linked, log_size)).alias("nQID")
     )
-    small = groups.where(F.col("_est") < exact_below).select("knownForProfession")
-    small_rows = join_null_safe(professions, small, ["knownForProfession"], how="left_semi")
-    exact = small_rows.groupBy("knownForProfession").agg(
-        count_distinct_where("nconst", F.col("QID").isNotNull()).alias("_exact")
-    )
-    joined = join_null_safe(groups, exact, ["knownForProfession"])
-    out = joined.withColumn("nQID", F.coalesce("_exact", "_est").cast("long"))
     return out.select("knownForProfession", "n", "nQID", percent_rounded("nQID", "n").alias("per_nQID"))

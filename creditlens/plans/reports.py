@@ -123,37 +123,19 @@ def profession_report(members: DataFrame) -> DataFrame:
     return order_report(report.select(*names))
 
 
-def profession_report_approx(members: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """``profession_report`` with ``in_wikidata`` estimated by HyperLogLog++ where it is large.
-
-    Every other column is exact.  ``in_wikidata`` starts as
-    ``approx_count_distinct`` with relative standard deviation ``rsd`` (plus
-    one when a member lacks a QID, as in the exact report): sketches merge
-    map-side inside the grouping-sets aggregate, so the distinct count needs
-    no row expansion and no shuffle keyed on the QID.  Rows whose estimate is
-    below ``exact_below`` are then counted exactly over only their members,
-    so small counts carry no error.
+def profession_report_approx(members: DataFrame, log_size: int = 14) -> DataFrame:
+    """``profession_report`` with ``in_wikidata`` estimated by a theta sketch, in the same single pass.
+
+    A sketch keeps up to ``2 ** log_size`` hashes per row: smaller counts are exact, larger
+    ones within about 1%.  Every other column is exact.
     """
-    estimate = F.approx_count_distinct("QID", rsd) + F.coalesce(
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("QID", log_size)) + F.coalesce(
         F.max(F.col("QID").isNull().cast("long")), F.lit(0).cast("long")
     )
     report = _report(members, member_measures(qid_measure=estimate))
-    small = report.where(F.col("in_wikidata") < exact_below).select("knownForProfession", "content")
-    keys = ["knownForProfession", "content"]
-    detail_keys = small.where(F.col("content") != F.lit(SUMMARY))
-    summary_keys = small.where(F.col("content") == F.lit(SUMMARY)).select("knownForProfession")
-    labelled = members.withColumn("content", label_as_text("content"))
-    exact_detail = join_null_safe(labelled, detail_keys, keys, how="left_semi").groupBy(*keys).agg(
-        count_distinct_with_null("QID").alias("_exact")
-    )
-    exact_summary = join_null_safe(labelled, summary_keys, ["knownForProfession"], how="left_semi").groupBy(
-        "knownForProfession"
-    ).agg(F.lit(SUMMARY).alias("content"), count_distinct_with_null("QID").alias("_exact"))
-    joined = join_null_safe(report, exact_detail.unionByName(exact_summary), keys)
-    out = joined.withColumn("in_wikidata", F.coalesce("_exact", "in_wikidata").cast("long"))
     names = ["knownForProfession", "content", "people", "credits", "in_wikidata",
              "minReleaseYear", "maxReleaseYear", *schemas.FLAG_COLUMNS]
-    return order_report(out.select(*names))
+    return order_report(report.select(*names))
 
 
 def members_with_decades(members: DataFrame, decades_wide: DataFrame | None) -> DataFrame:

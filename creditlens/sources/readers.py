@@ -95,7 +95,9 @@ def scan_by_file(
     file_column: str = "batch",
 ) -> DataFrame:
     """The tree of ``scan_parquet_tree`` with each row's file name (no folders) in ``file_column``."""
-    return scan_parquet_tree(spark, root, schema).withColumn(file_column, F.col("_metadata.file_name"))
+    # Spark reports the name URL-encoded, except that a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return scan_parquet_tree(spark, root, schema).withColumn(file_column, name)
 
 
 def file_names(spark: SparkSession, root: str, pattern: str = "*.parquet", file_column: str = "batch") -> DataFrame:

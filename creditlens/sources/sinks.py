@@ -73,6 +73,7 @@ def sink_csv(df: DataFrame, path: str) -> str:
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
+        .option("comment", "\u0001")  # else a first field that starts with # is quoted
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -91,9 +92,10 @@ class StagedPublisher:
     (``root/_staging/<run>/``, hidden from readers by its leading underscore).
     Publishing then renames the previous copy, if any, into the same staging
     folder and renames the new copy into place: two metadata operations that
-    are atomic for directories on HDFS and local disks.  A run stopped at any
-    moment therefore leaves each dataset either as before or fully replaced,
-    and a rerun simply writes and publishes everything again.  After a
+    are atomic for directories on HDFS and local disks.  A stopped run never
+    leaves a partial dataset.  One stopped exactly between the two renames
+    leaves that dataset absent, its previous copy in the staging folder, until
+    the rerun, which writes and publishes everything again.  After a
     successful run the staging folder of that run, holding only the replaced
     copies, is removed.  Staging folders of stopped runs are left in place.
     """
@@ -114,9 +116,13 @@ class StagedPublisher:
     def publish(self, name: str) -> str:
         """Swap the staged copy of ``name`` into place."""
         final = self.path(name)
-        if storage.exists(self.spark, final):
-            storage.rename(self.spark, final, f"{self.staging}/old/{name}")
+        old = f"{self.staging}/old/{name}"
+        replaces = storage.exists(self.spark, final)
+        if replaces and not storage.rename(self.spark, final, old):
+            raise RuntimeError(f"could not set the previous {name} aside")
         if not storage.rename(self.spark, self.staged(name), final):
+            if replaces:
+                storage.rename(self.spark, old, final)
             raise RuntimeError(f"could not publish {name} to {final}")
         return final
 

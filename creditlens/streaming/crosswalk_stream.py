@@ -44,7 +44,8 @@ def start_crosswalk_stream(
     query processes every file present and stops; otherwise it keeps running
     until stopped.
     """
-    reader = spark.readStream.schema(schemas.LINKS)
+    # Files much older than the newest one would be skipped by default, and late rows lost.
+    reader = spark.readStream.schema(schemas.LINKS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pairs = pair_first_seen(reader.parquet(landing_dir))

@@ -1,6 +1,7 @@
 """Jobs: atomic replacement, reruns after a stop, single-file reports, the stream."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,15 @@ def test_stream_survives_restart_and_late_rows(spark, tmp_dir):
     got = {r.nconst: r.QID for r in crosswalk_stream.current_people_crosswalk(spark, changes).collect()}
     batch_view = people_crosswalk(spark.createDataFrame([r[:3] for r in all_rows], "imdb string, QID string, ord long"))
     assert got == {r.nconst: r.QID for r in batch_view.collect()} == {"nm1": "Q1 || Q2", "nm2": "Q7"}
+
+
+def test_stream_reads_files_dated_long_before_others(spark, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    for i, link in enumerate([("nm1", "Q1", 1), ("nm2", "Q2", 2)]):
+        row = spark.createDataFrame([link], "imdb string, QID string, ord long").withColumn("fetched_at", F.current_timestamp())
+        row.coalesce(1).write.parquet(f"{landing}/arrival{i}")
+        if i:
+            for name in os.listdir(f"{landing}/arrival{i}"):
+                os.utime(f"{landing}/arrival{i}/{name}", (time.time() - 30 * 86400,) * 2)
+        crosswalk_stream.start_crosswalk_stream(spark, f"{landing}/*", f"{tmp_dir}/changes", f"{tmp_dir}/ckpt").awaitTermination()
+    assert {r.nconst for r in crosswalk_stream.current_people_crosswalk(spark, f"{tmp_dir}/changes").collect()} == {"nm1", "nm2"}

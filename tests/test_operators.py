@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -75,33 +76,28 @@ def _skewed_credits(spark):
     return spark.createDataFrame(data, "batch string, nconst string, tconst string")
 
 
-def test_hot_keys_counts_and_limit(spark):
-    credits = _skewed_credits(spark)
-    assert ops.hot_keys(credits, "tconst", min_rows=10, limit=8) == ["tt1", "tt3"]
-    assert ops.hot_keys(credits, "tconst", min_rows=10, limit=1) == ["tt1"]
-    assert ops.hot_keys(credits, "tconst", min_rows=1000) == []
-
-
 def test_join_lookup_equals_left_join(spark):
     credits = _skewed_credits(spark)
     lookup = spark.createDataFrame([("tt1", "Q1"), ("tt2", None), ("tt3", "Q3"), ("tt4", "Q4")], "tconst string, QID string")
-    want = as_bag(ops.join_left(credits, lookup, "tconst").collect())
-    for min_rows, max_hot in [(10, 64), (10, 1), (1, 64), (1000, 64)]:
-        got = ops.join_lookup(credits, lookup, "tconst", min_rows=min_rows, max_hot=max_hot)
-        assert got.columns == ["tconst", "batch", "nconst", "QID"]
-        assert as_bag(got.collect()) == want
+    got = ops.join_lookup(credits, lookup, "tconst")
+    assert got.columns == ["tconst", "batch", "nconst", "QID"]
+    assert as_bag(got.collect()) == as_bag(ops.join_left(credits, lookup, "tconst").collect())
 
 
-def test_join_lookup_broadcasts_only_hot_lookup_rows(spark):
-    credits = _skewed_credits(spark)
-    lookup = spark.createDataFrame([("tt1", "Q1"), ("tt3", "Q3")], "tconst string, QID string")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = ops.join_lookup(credits, lookup, "tconst", min_rows=10)
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "Union" in plan
+def test_scan_by_file_decodes_names(spark, tmp_dir):
+    row = spark.createDataFrame([("nm1", "tt1")], "nconst string, tconst string")
+    names = ["tv shows.parquet", "50%.parquet", "a+b.parquet", "a%2Bb.parquet"]
+    for i, name in enumerate(names):
+        row.coalesce(1).write.parquet(f"{tmp_dir}/made/{i}")
+        part = next(f for f in os.listdir(f"{tmp_dir}/made/{i}") if f.endswith(".parquet"))
+        os.makedirs(f"{tmp_dir}/credits", exist_ok=True)
+        shutil.copy(f"{tmp_dir}/made/{i}/{part}", f"{tmp_dir}/credits/{name}")
+    assert sorted(r.batch for r in readers.scan_by_file(spark, f"{tmp_dir}/credits").collect()) == sorted(names)
+
+
+def test_sink_csv_leaves_number_sign_unquoted(spark, tmp_dir):
+    path = sinks.sink_csv(spark.createDataFrame([("#1 fan", "a,b")], "x string, y string"), f"{tmp_dir}/csv")
+    assert [r.value for r in spark.read.text(path).collect()] == ["x,y", '#1 fan,"a,b"']
 
 
 def test_shared_qids_keeps_only_ambiguous_links(spark):

@@ -3,8 +3,7 @@
 import pytest
 
 from creditlens import runners
-from creditlens.operators import relational
-from creditlens.plans import profiles, reports
+from creditlens.plans import batches, profiles, quality, reports
 from tests.helpers import as_bag
 
 NAMES = ["profession_report", "profession_decade_report", "person_profile", "segment_person_stats",
@@ -33,14 +32,24 @@ def test_credit_scan_is_pruned(spark, sf001):
     assert "ReadSchema: struct<tconst:string>" in plan
 
 
-def test_hot_title_split_keeps_every_credit_row(spark, sf001, monkeypatch):
-    plain = as_bag(runners.join_left(spark, sf001).collect())
-    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
-    credits = runners._batches(spark, sf001)
-    assert relational.hot_keys(credits, "tconst")
-    split = runners.join_left(spark, sf001)
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
-    assert as_bag(split.collect()) == plain
+def test_hot_title_is_split_over_tasks(spark, sf001):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        credits = runners._batches(spark, sf001).repartition(8)  # a partition is split between the tasks that wrote it
+        joined = batches.credits_with_title_qid(credits, runners._title_xwalk(spark, sf001))
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_rollup_decade_cells_equal_the_pivot(spark, sf001):
@@ -51,13 +60,17 @@ def test_rollup_decade_cells_equal_the_pivot(spark, sf001):
     assert "decade_" not in profile._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_approximate_report_is_exact_below_threshold_and_close_above(spark, sf001):
+def test_approximate_report_is_exact_in_small_groups_and_close_in_large_ones(spark, sf001):
     members = runners._members(spark, sf001)
-    exact = reports.profession_report(members).collect()
-    recounted = reports.profession_report_approx(members, exact_below=10**9).collect()
-    assert [tuple(r) for r in recounted] == [tuple(r) for r in exact]
-    estimated = reports.profession_report_approx(members, exact_below=0).collect()
-    assert [r.knownForProfession for r in estimated] == [r.knownForProfession for r in exact]
-    for got, want in zip(estimated, exact):
-        assert got.asDict() | {"in_wikidata": 0} == want.asDict() | {"in_wikidata": 0}
-        assert abs(got.in_wikidata - want.in_wikidata) <= max(1, 0.05 * want.in_wikidata)
+    exact = [tuple(r) for r in reports.profession_report(members).collect()]
+    assert [tuple(r) for r in reports.profession_report_approx(members).collect()] == exact
+    for got, want in zip(reports.profession_report_approx(members, log_size=8).collect(), exact, strict=True):
+        assert abs(got.in_wikidata - want[4]) <= max(1, 0.3 * want[4])
+
+
+def test_approximate_coverage_counts(spark):
+    rows = spark.range(40_000).selectExpr("concat('nm', id) AS nconst", "'actor' AS knownForProfession", "IF(id % 2 = 0, 'Q1', NULL) AS QID")
+    few = spark.createDataFrame([("nm1", "editor", None), ("nm2", None, "Q2")], "nconst string, knownForProfession string, QID string")
+    got = {r.knownForProfession: (r.n, r.nQID) for r in quality.profession_coverage_approx(rows.unionByName(few)).collect()}
+    assert got["editor"] == (1, 0) and got[None] == (1, 1)
+    assert got["actor"][0] == 40_000 and abs(got["actor"][1] - 20_000) < 1000
