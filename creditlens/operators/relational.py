@@ -56,9 +56,8 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- joins
 #
-# The only broadcast hint is ``join_lookup``'s, on at most MAX_HOT_KEYS lookup
-# rows; every other side grows with the data.  The planner broadcasts such a
-# side only when its measured size is under spark.sql.autoBroadcastJoinThreshold
+# No join has a broadcast hint, as every side grows with the data.  The planner
+# broadcasts a side only when its measured size is under spark.sql.autoBroadcastJoinThreshold
 # (re-checked at run time by adaptive execution) and otherwise uses a
 # sort-merge join; adaptive skew handling splits oversized partitions of the
 # preserved side when both sides are shuffled for the join.
