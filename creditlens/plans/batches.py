@@ -24,7 +24,7 @@ from creditlens.functions.aggregates import (
 )
 from creditlens.functions.columns import bucket_floor, infinite_to_null
 from creditlens.operators.relational import agg_with_subtotals, filter_not_null, join_left, join_lookup, pivot_prefixed
-from creditlens.plans.profiles import rollup_measures
+from creditlens.plans.profiles import profile_flags, rollup_measures
 
 
 def title_popularity(credits: DataFrame) -> DataFrame:
@@ -121,3 +121,27 @@ def file_stats(rows: DataFrame, files: DataFrame, file_column: str = "batch") ->
         F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
         F.coalesce("people", F.lit(0).cast("long")).alias("people"),
     )
+
+
+def export_profiles(credits: DataFrame) -> DataFrame:
+    """One profile per person over all credit files, repeated credits counted once.
+
+    ``iYears`` has the least known year of each distinct title, ``NA`` last.  Titles are
+    counted per year before a person's years are gathered, so no task holds the
+    credits of a prolific person, only their distinct years.
+    """
+    titles = credits.groupBy("nconst", "tconst").agg(F.min("iYear").cast("int").alias("year"))
+    years = titles.groupBy("nconst", "year").agg(count_rows().alias("n"))
+    label = F.struct(F.col("year").isNull().alias("unknown"), F.col("year"), F.col("n"))
+    texts = F.transform(
+        F.array_sort(F.collect_list(label)),
+        lambda y: F.array_repeat(F.coalesce(y["year"].cast("string"), F.lit("NA")), y["n"].cast("int")),
+    )
+    listed = years.groupBy("nconst").agg(F.sum("n").alias("content"), F.array_join(F.flatten(texts), ",").alias("iYears"))
+    year = F.col("iYear").cast("int")
+    measured = credits.groupBy("nconst").agg(
+        count_distinct("QID").alias("contentQID"), F.min(year).alias("minReleaseYear"), F.max(year).alias("maxReleaseYear"), *profile_flags()
+    )
+    return listed.join(measured, "nconst").select(
+        "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear", "iYears", *schemas.FLAG_COLUMNS
+    )

@@ -11,7 +11,7 @@ them instead of re-running the joins.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens import schemas
-from creditlens.plans import catalog, profiles, reports
-from creditlens.plans.batches import batch_rollup
+from creditlens.functions.columns import parse_number
+from creditlens.plans import catalog, coverage, profiles, reports
+from creditlens.plans.batches import batch_rollup, export_profiles
 from creditlens.plans.quality import input_problems
 from creditlens.sources import readers, storage
 from creditlens.sources.sinks import StagedPublisher, label_segments
@@ -42,6 +43,21 @@ class Inputs:
         """Read ``<tables_dir>/<name>.parquet`` for each input by its declared schema."""
         return cls(*(readers.read_input(spark, tables_dir, n) for n in ("name_basics", "title_basics", "wd_people", "wd_films")))
 
+    @classmethod
+    def from_dumps(cls, spark: SparkSession, people_dump: str, title_dump: str, wd_people: DataFrame, wd_films: DataFrame) -> "Inputs":
+        """Read both gzipped text dumps into typed tables.
+
+        One task has to unpack a gzip file, so each dump is stored as Parquet once, in
+        many parts, and all later steps read that.
+        """
+        work = storage.new_work_dir(spark, "dumps")
+        people = readers.scan_tsv(spark, people_dump, schemas.NAME_BASICS.fieldNames())
+        titles = readers.scan_tsv(spark, title_dump, schemas.TITLE_BASICS.fieldNames())
+        titles = titles.withColumn("isAdult", parse_number("isAdult"))
+        for name, table, key in (("people", people, "nconst"), ("titles", titles, "tconst")):
+            table.repartition(key).write.parquet(f"{work}/{name}")
+        return cls(spark.read.parquet(f"{work}/people"), spark.read.parquet(f"{work}/titles"), wd_people, wd_films)
+
 
 SEGMENT_DATASETS = {name: f"credits_{name}" for name in schemas.SEGMENT_NAMES}
 
@@ -84,8 +100,8 @@ class _Run:
         if self.on_written is not None:
             self.on_written(name, path)
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        path = self.pub.write_parquet(name, df)
+    def publish(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
+        path = self.pub.write_parquet(name, df, *partition_by)
         self._done(name, path)
         return self.spark.read.parquet(path)
 
@@ -252,10 +268,8 @@ def batch_folder_rollup_job(spark: SparkSession, credits: DataFrame, out_root: s
     union is written as one table from those folders.
     """
     run = _Run(spark, out_root, None)
-    rolled = batch_rollup(credits, batch)
-    per_file = f"{out_root.rstrip('/')}/per_file"
-    rolled.write.mode("overwrite").partitionBy(batch).parquet(per_file)
-    union = run.publish("all_files", spark.read.parquet(per_file))
+    per_file = run.publish("per_file", batch_rollup(credits, batch), batch)
+    union = run.publish("all_files", per_file)
     run.pub.finish()
     return union.select(batch, "nconst", "content", "contentQID", "minReleaseYear", "maxReleaseYear")
 
@@ -267,3 +281,78 @@ def input_validation_job(spark: SparkSession, inputs: Inputs, out_root: str) ->
     quarantined = run.publish("quarantine", bad)
     run.pub.finish()
     return quarantined
+
+
+def dump_refresh_job(
+    spark: SparkSession, people_dump: str, title_dump: str, wd_people: DataFrame, wd_films: DataFrame, out_root: str
+) -> DataFrame:
+    """The full refresh from the two published text dumps; returns the decade report in order."""
+    full_refresh_job(spark, Inputs.from_dumps(spark, people_dump, title_dump, wd_people, wd_films), out_root)
+    return reports.order_report(spark.read.parquet(f"{out_root.rstrip('/')}/profession_decade_report"))
+
+
+def link_repair_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
+    """Repair ids and merge repeats in both link tables; set links that name nobody aside.
+
+    Writes ``wd_people`` and ``wd_films`` with the known links in the inputs' columns,
+    ``quarantine`` with the others and ``links`` with all of them, which it returns.
+    """
+    run = _Run(spark, out_root, None)
+    people = coverage.repaired_links(inputs.wd_people, inputs.name_basics.select("nconst"), "wd_people")
+    titles = coverage.repaired_links(inputs.wd_films, inputs.title_basics.select("tconst"), "wd_films")
+    links = run.publish("links", people.unionByName(titles))
+    for source in ("wd_people", "wd_films"):
+        known = links.where(F.col("known") & (F.col("source") == source))
+        run.publish(source, known.select(F.col("id").alias("imdb"), "QID", "ord", "fetched_at"))
+    run.publish("quarantine", links.where(~F.col("known")))
+    run.pub.finish()
+    return links
+
+
+def profile_update_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
+    """Bring ``out_root/person_profile`` to the state of ``inputs``; return whose profile changed.
+
+    The changes are stored before the profiles are replaced, so a job stopped in
+    between finds the same changes again.
+    """
+    run = _Run(spark, out_root, None)
+    cat = _catalog(run, inputs)
+    today = run.stage("person_profile", profiles.person_profile(cat.credits, cat.people_xwalk))
+    before = spark.read.parquet(run.pub.path("person_profile"))
+    changes = run.publish("profile_changes", profiles.profile_changes(before, today))
+    run.publish("person_profile", today)
+    run.pub.finish()
+    return changes
+
+
+def credit_folder_profile_job(spark: SparkSession, credit_folder: str, out_root: str) -> DataFrame:
+    """Roll up every credit file under a folder on its own, then store one profile per person over all."""
+    credits = readers.scan_by_file(spark, credit_folder)
+    batch_folder_rollup_job(spark, credits, out_root)
+    run = _Run(spark, out_root, None)
+    stored = run.publish("profiles", export_profiles(credits))
+    run.pub.finish()
+    return stored
+
+
+def stored_profile_reports_job(
+    spark: SparkSession,
+    profile_folder: str,
+    name_basics: DataFrame,
+    wd_people: DataFrame,
+    out_root: str,
+    decades: Sequence[int] = schemas.DEFAULT_DECADES,
+) -> DataFrame:
+    """Both profession reports from a folder of stored profiles; returns the decade report in order."""
+    run = _Run(spark, out_root, None)
+    people_xwalk = run.stage("people_crosswalk", catalog.people_crosswalk(wd_people))
+    stored = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(profile_folder)
+    profile = profiles.from_stored(stored, people_xwalk, decades)
+    professions = catalog.person_professions(catalog.people_enriched(name_basics, people_xwalk))
+    members = run.stage("members", reports.profession_members(professions, profile, profiles.decade_columns(decades)))
+    report = run.publish("profession_report", reports.profession_report(members))
+    run.publish_csv("profession_report_csv", reports.order_report(report))
+    decade_report = run.publish("profession_decade_report", reports.profession_decade_report(members, decades=decades))
+    run.publish_csv("profession_decade_report_csv", reports.order_report(decade_report))
+    run.pub.finish()
+    return reports.order_report(decade_report)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlens import schemas
 from creditlens.functions.aggregates import any_flag, count_distinct
-from creditlens.functions.columns import bucket_floor
+from creditlens.functions.columns import bucket_floor, infinite_to_null
 from creditlens.operators.relational import filter_equals, filter_in_list, join_left, pivot_cells, pivot_prefixed
 from creditlens.sources.sinks import label_segments, segment_rules
 
@@ -178,3 +178,31 @@ def decades_of(rollup: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECAD
 def person_decades(credits: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECADES) -> DataFrame:
     """Per credited person, credit rows per decade as one wide row (empty cells NULL)."""
     return pivot_prefixed(credits, ["nconst"], bucket_floor("iYear"), list(decades), "decade_")
+
+
+def from_stored(profile: DataFrame, people_xwalk: DataFrame, decades: Sequence[int] = schemas.DEFAULT_DECADES) -> DataFrame:
+    """Stored profiles as ``person_rollup`` gives them: finite years, the person's QID, decade cells.
+
+    The cells come from ``iYears``; each entry counts once, ``NA`` under ``decade_NA``.
+    """
+    bounds = {c: infinite_to_null(c).cast("int") for c in ("minReleaseYear", "maxReleaseYear")}
+    starts = F.transform(F.split("iYears", ","), lambda y: F.coalesce(bucket_floor(y.try_cast("int")).cast("string"), F.lit("NA")))
+    rows = profile.drop("QID").withColumns(bounds | {"_decades": starts})
+
+    def entries(decade: str) -> Column:
+        return F.nullif(F.size(F.filter("_decades", lambda d: d == decade)).cast("long"), F.lit(0).cast("long"))
+
+    cells = {c: entries(c.removeprefix("decade_")) for c in decade_columns(decades)}
+    return join_left(rows.withColumns(cells), people_xwalk, "nconst").select(*PROFILE_COLUMNS, *cells)
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """People whose profile was added, removed or changed in any column, with both days' credits and years."""
+    old = before.select("nconst", F.struct(*PROFILE_COLUMNS).alias("old"))
+    new = after.select("nconst", F.struct(*PROFILE_COLUMNS).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return old.join(new, "nconst", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "nconst", change.alias("change"),
+        F.col("old.content").alias("content_before"), F.col("old.iYears").alias("iYears_before"),
+        F.col("new.content").alias("content_after"), F.col("new.iYears").alias("iYears_after"),
+    )

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens import schemas
-from creditlens.functions.aggregates import count_distinct, count_rows
+from creditlens.functions.aggregates import count_rows, sum_or_zero
 from creditlens.functions.columns import dump_text, percent_rounded
+from creditlens.operators.relational import join_lookup, union_by_name
+from creditlens.plans.catalog import known_for_tokens
+from creditlens.plans.profiles import by_person
 
 # Id shapes the joins rely on: a lower-case prefix and seven or more ASCII digits,
 # nothing else (anchored at both ends of the whole text).
@@ -48,42 +51,31 @@ def input_problems(
     )
 
 
-def _metric(name: str, value_df: DataFrame) -> DataFrame:
-    return value_df.select(F.lit(name).alias("metric"), F.col("value").cast("long").alias("value"))
+def edge_case_profile(people: DataFrame, titles: DataFrame, wd_people: DataFrame) -> DataFrame:
+    """Counts of the irregular cases behind the reports' edge behaviour, one row per measure.
 
-
-def edge_case_profile(
-    people: DataFrame,
-    titles: DataFrame,
-    credits: DataFrame,
-    profile: DataFrame,
-    wd_people: DataFrame,
-) -> DataFrame:
-    """Counts of the irregular cases behind the reports' edge behaviour, one row per measure."""
-    title_keys = titles.select("tconst").distinct()
-    unmatched = credits.join(title_keys, "tconst", "left_anti").agg(count_rows().alias("value"))
-    matched = credits.join(title_keys, "tconst", "left_semi")
-    no_segment = matched.where(~F.coalesce(F.col("iType").isin(list(schemas.SEGMENT_KINDS)), F.lit(False))).agg(
-        count_rows().alias("value")
+    Credits meet their titles once, and links are grouped once; all measures are sums
+    over these two.
+    """
+    listed = titles.select("tconst", "iType", "iYear").withColumn("listed", F.lit(True))
+    credits = by_person(join_lookup(known_for_tokens(people), listed, "tconst"))
+    in_segment = F.coalesce(F.col("iType").isin(list(schemas.SEGMENT_KINDS)), F.lit(False))
+    by_credit = credits.groupBy("nconst").agg(
+        F.count_if(F.col("listed").isNull()).alias("unmatched"),
+        F.count_if(F.col("listed").isNotNull() & ~in_segment).alias("no_segment"),
+        F.min("iYear").alias("first_year"),
+    ).agg(
+        sum_or_zero("unmatched").alias("credits_unmatched_title"),
+        sum_or_zero("no_segment").alias("credits_no_segment"),
+        F.count_if(F.col("first_year").isNull()).alias("people_without_years"),
+    )
+    by_field = people.agg(F.count_if(F.col("primaryProfession").isNull()).alias("null_professions"))
+    pairs = wd_people.groupBy("imdb", "QID").agg(count_rows().alias("rows"))
+    by_link = pairs.groupBy("imdb").agg(F.count("QID").alias("qids"), F.count_if(F.col("rows") > 1).alias("repeated")).agg(
+        F.count_if(F.col("qids") >= 2).alias("people_several_qids"),
+        sum_or_zero("repeated").alias("repeated_person_qid_pairs"),
     )
-    no_years = profile.where(F.col("minReleaseYear").isNull()).agg(count_rows().alias("value"))
-    null_prof = people.where(F.col("primaryProfession").isNull()).agg(count_rows().alias("value"))
-    per_id = wd_people.groupBy("imdb").agg(count_distinct("QID").alias("q"))
-    several = per_id.where(F.col("q") >= 2).agg(count_rows().alias("value"))
-    per_pair = wd_people.groupBy("imdb", "QID").agg(count_rows().alias("c"))
-    repeated = per_pair.where(F.col("c") > 1).agg(count_rows().alias("value"))
-    parts = [
-        _metric("credits_unmatched_title", unmatched),
-        _metric("credits_no_segment", no_segment),
-        _metric("people_without_years", no_years),
-        _metric("null_professions", null_prof),
-        _metric("people_several_qids", several),
-        _metric("repeated_person_qid_pairs", repeated),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_by_name(*[t.unpivot([], t.columns, "metric", "value") for t in (by_credit, by_field, by_link)])
 
 
 def profession_coverage_approx(professions: DataFrame, log_size: int = 14) -> DataFrame:

@@ -303,6 +303,75 @@ INGEST_MANIFEST = _BASE + "SELECT * FROM (" + REFRESH_MANIFEST[len(_BASE):] + ")
 )
 
 
+_REPAIRED = r"lower(regexp_replace(imdb, '^\s+|\s+$', '', 'g'))"
+
+
+def _repaired(table: str, base: str, key: str) -> str:
+    return f"""SELECT '{table}' AS source, {_REPAIRED} AS id, QID, min(ord) AS ord, arg_min(fetched_at, ord) AS fetched_at,
+      NOT bool_or(imdb = {_REPAIRED}) AS repaired, {_REPAIRED} IN (SELECT {key} FROM {base}) AS known
+    FROM {table} GROUP BY {_REPAIRED}, QID"""
+
+
+REPAIRED_LINKS = f"""{_repaired('wd_people', 'name_basics', 'nconst')} UNION ALL {_repaired('wd_films', 'title_basics', 'tconst')}"""
+
+COVERAGE_HISTORY = f"""{_BASE},
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(fetched_at)), max(fetched_at), INTERVAL 1 MONTH)) AS DATE) AS month FROM wd_people),
+totals AS (SELECT knownForProfession, count(*) AS n FROM professions GROUP BY 1),
+linked AS (
+  SELECT t.knownForProfession, m.month, t.n,
+    (SELECT count(DISTINCT p.nconst) FROM professions p JOIN wd_people w ON w.imdb = p.nconst
+     WHERE p.knownForProfession IS NOT DISTINCT FROM t.knownForProfession AND w.fetched_at < m.month + INTERVAL 1 MONTH) AS nQID
+  FROM totals t, months m
+)
+SELECT knownForProfession, month, n, nQID,
+  nQID - coalesce(lag(nQID) OVER (PARTITION BY knownForProfession ORDER BY month), 0) AS newQID,
+  round_even(nQID / n * 100, 2) AS per_nQID
+FROM linked"""
+
+TITLE_COVERAGE = f"""{_BASE},
+rows AS (
+  SELECT iType, CAST(CAST(floor(iYear / 10) * 10 AS INTEGER) AS VARCHAR) AS decade, QID, tconst IN (SELECT tconst FROM tokens) AS listed
+  FROM titles
+),
+both_levels AS (SELECT * FROM rows UNION ALL SELECT iType, 'Summary', QID, listed FROM rows)
+SELECT iType, decade, count(*) AS titles, count(*) FILTER (listed) AS known, count(QID) AS nQID,
+  round_even(count(QID) / count(*) * 100, 2) AS per_nQID
+FROM both_levels GROUP BY iType, decade"""
+
+PROFESSION_GENRES = f"""{_BASE},
+genres AS (SELECT tconst, unnest(coalesce(string_split({_read('genres')}, ','), [NULL::VARCHAR])) AS genre FROM title_basics),
+facts AS (
+  SELECT DISTINCT p.knownForProfession, g.genre, k.nconst, k.tconst
+  FROM tokens k JOIN professions p ON p.nconst = k.nconst LEFT JOIN genres g ON g.tconst = k.tconst
+),
+totals AS (SELECT knownForProfession, count(DISTINCT (nconst, tconst)) AS n FROM facts GROUP BY 1)
+SELECT f.knownForProfession, f.genre, count(DISTINCT f.nconst) AS people, count(*) AS credits,
+  round_even(count(*) / any_value(t.n) * 100, 2) AS share
+FROM facts f JOIN totals t ON t.knownForProfession IS NOT DISTINCT FROM f.knownForProfession GROUP BY 1, 2"""
+
+MISSING_LINKS = f"""{_BASE},
+linked AS (SELECT {_REPAIRED} AS id FROM wd_people UNION SELECT {_REPAIRED} FROM wd_films),
+candidates AS (
+  SELECT DISTINCT 'person' AS kind, p.knownForProfession AS category, p.nconst AS id, n.primaryName AS name, c.credits
+  FROM professions p JOIN people n ON n.nconst = p.nconst
+  JOIN (SELECT nconst, count(DISTINCT tconst) AS credits FROM credit_batches GROUP BY 1) c ON c.nconst = p.nconst
+  UNION ALL
+  SELECT 'title', t.iType, t.tconst, {_read('b.primaryTitle')}, c.credits
+  FROM titles t JOIN title_basics b ON b.tconst = t.tconst
+  JOIN (SELECT tconst, count(DISTINCT nconst) AS credits FROM credit_batches GROUP BY 1) c ON c.tconst = t.tconst
+)
+SELECT kind, category, CAST(row_number() OVER (PARTITION BY kind, category ORDER BY credits DESC, id) AS INTEGER) AS place, id, name, credits
+FROM candidates WHERE id NOT IN (SELECT id FROM linked WHERE id IS NOT NULL) QUALIFY place <= 100"""
+
+EXPORT_PROFILES = f"""WITH years AS (
+  SELECT nconst, string_agg(coalesce(CAST(y AS VARCHAR), 'NA'), ',' ORDER BY y NULLS LAST) AS iYears
+  FROM (SELECT nconst, tconst, CAST(min(iYear) AS INTEGER) AS y FROM credit_batches GROUP BY 1, 2) GROUP BY 1
+)
+SELECT c.nconst, count(DISTINCT tconst) AS content, count(DISTINCT QID) AS contentQID, CAST(min(iYear) AS INTEGER) AS minReleaseYear,
+  CAST(max(iYear) AS INTEGER) AS maxReleaseYear, any_value(y.iYears) AS iYears, {_FLAGS_FROM_CREDITS}
+FROM credit_batches c JOIN years y ON y.nconst = c.nconst GROUP BY c.nconst"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for every result the SQL can state."""
     out = {
@@ -378,6 +447,12 @@ def reference_sql() -> dict[str, str]:
         "ingest_and_segment_job": INGEST_MANIFEST,
         "people_crosswalk_stream": PEOPLE_CROSSWALK,
         "title_crosswalk_stream": TITLE_CROSSWALK,
+        "link_repair_job": REPAIRED_LINKS,
+        "coverage_history": COVERAGE_HISTORY,
+        "title_coverage_report": TITLE_COVERAGE,
+        "profession_genre_report": PROFESSION_GENRES,
+        "missing_link_worklist_job": MISSING_LINKS,
+        "dump_refresh_job": PROFESSION_DECADE_REPORT,
     }
     out.update({f"credits_{s}": sql for s, sql in CREDITS_BY_SEGMENT.items()})
     return out

@@ -15,7 +15,7 @@ from creditlens import schemas
 from creditlens.functions.columns import bucket_floor, parse_number, percent_rounded
 from creditlens.functions.aggregates import count_rows
 from creditlens.operators import relational as ops
-from creditlens.plans import batches, catalog, jobs, profiles, quality, reports
+from creditlens.plans import batches, catalog, coverage, jobs, profiles, quality, reports
 from creditlens.sources import readers, sinks, storage
 
 
@@ -364,9 +364,7 @@ def profession_coverage_approx(spark: SparkSession, d: str) -> DataFrame:
 
 
 def edge_case_profile(spark: SparkSession, d: str) -> DataFrame:
-    return quality.edge_case_profile(
-        _people(spark, d), _titles(spark, d), _credits(spark, d), _profile(spark, d), _table(spark, d, "wd_people")
-    )
+    return quality.edge_case_profile(_people(spark, d), _titles(spark, d), _table(spark, d, "wd_people"))
 
 
 # ------------------------------------------------------------------- sinks
@@ -430,3 +428,31 @@ def summary_page_job(spark: SparkSession, d: str) -> DataFrame:
 
 def input_validation(spark: SparkSession, d: str) -> DataFrame:
     return jobs.input_validation_job(spark, jobs.Inputs.load(spark, d), storage.new_work_dir(spark, "validation"))
+
+
+# ------------------------------------------------------- coverage and missing links
+
+def link_repair_job(spark: SparkSession, d: str) -> DataFrame:
+    links = jobs.link_repair_job(spark, jobs.Inputs.load(spark, d), storage.new_work_dir(spark, "link-repair"))
+    utc = F.expr("timestampadd(MICROSECOND, unix_micros(fetched_at), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    return links.withColumn("fetched_at", utc)
+
+
+def coverage_history(spark: SparkSession, d: str) -> DataFrame:
+    return coverage.coverage_history(_professions(spark, d), _table(spark, d, "wd_people"))
+
+
+def title_coverage_report(spark: SparkSession, d: str) -> DataFrame:
+    return coverage.title_coverage(_titles(spark, d), _people(spark, d))
+
+
+def profession_genre_report(spark: SparkSession, d: str) -> DataFrame:
+    return coverage.profession_genres(_professions(spark, d), _people(spark, d), _table(spark, d, "title_basics"))
+
+
+def missing_link_worklist_job(spark: SparkSession, d: str) -> DataFrame:
+    people, titles = _people(spark, d), readers.as_dump_read(_table(spark, d, "title_basics").select("tconst", "primaryTitle"))
+    names = people.select(F.col("nconst").alias("id"), F.col("primaryName").alias("name")).unionByName(
+        titles.select(F.col("tconst").alias("id"), F.col("primaryTitle").alias("name")))
+    links = _table(spark, d, "wd_people").unionByName(_table(spark, d, "wd_films"))
+    return coverage.missing_links(people, _titles(spark, d), names, links, _batches(spark, d))

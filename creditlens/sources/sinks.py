@@ -126,8 +126,8 @@ class StagedPublisher:
             raise RuntimeError(f"could not publish {name} to {final}")
         return final
 
-    def write_parquet(self, name: str, df: DataFrame) -> str:
-        df.write.mode("overwrite").parquet(self.staged(name))
+    def write_parquet(self, name: str, df: DataFrame, *partition_by: str) -> str:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.staged(name))
         return self.publish(name)
 
     def write_csv(self, name: str, df: DataFrame) -> str:

@@ -99,3 +99,31 @@ def test_stream_reads_files_dated_long_before_others(spark, tmp_dir):
                 os.utime(f"{landing}/arrival{i}/{name}", (time.time() - 30 * 86400,) * 2)
         crosswalk_stream.start_crosswalk_stream(spark, f"{landing}/*", f"{tmp_dir}/changes", f"{tmp_dir}/ckpt").awaitTermination()
     assert {r.nconst for r in crosswalk_stream.current_people_crosswalk(spark, f"{tmp_dir}/changes").collect()} == {"nm1", "nm2"}
+
+
+def test_profile_update_keeps_only_differences(spark, small_inputs, tmp_dir):
+    jobs.full_refresh_job(spark, small_inputs, tmp_dir)
+    assert jobs.profile_update_job(spark, small_inputs, tmp_dir).isEmpty()
+    gone = small_inputs.name_basics.where(~F.col("nconst").endswith("7"))
+    later = jobs.Inputs(gone, small_inputs.title_basics, small_inputs.wd_people, small_inputs.wd_films)
+    before = {r.nconst for r in spark.read.parquet(f"{tmp_dir}/person_profile").collect()}
+    changes = jobs.profile_update_job(spark, later, tmp_dir).collect()
+    assert {r.nconst for r in changes} == {n for n in before if n.endswith("7")}
+    assert {r.change for r in changes} == {"removed"}
+    assert {r.nconst for r in spark.read.parquet(f"{tmp_dir}/person_profile").collect()} == {n for n in before if not n.endswith("7")}
+
+
+def test_reports_from_stored_profiles_equal_those_from_credits(spark, small_inputs, tmp_dir):
+    jobs.full_refresh_job(spark, small_inputs, f"{tmp_dir}/refresh")
+    inf = float("inf")
+    stored = spark.read.parquet(f"{tmp_dir}/refresh/person_profile").withColumns({
+        "minReleaseYear": F.coalesce(F.col("minReleaseYear").cast("double"), F.lit(inf)),
+        "maxReleaseYear": F.coalesce(F.col("maxReleaseYear").cast("double"), F.lit(-inf)),
+    })
+    stored.repartition(3).write.parquet(f"{tmp_dir}/profiles/nested")
+    got = jobs.stored_profile_reports_job(
+        spark, f"{tmp_dir}/profiles", small_inputs.name_basics, small_inputs.wd_people, f"{tmp_dir}/reports")
+    for name in ("profession_report", "profession_decade_report"):
+        a, b = (spark.read.parquet(f"{tmp_dir}/{run}/{name}") for run in ("refresh", "reports"))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert got.count() == b.count()

@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from creditlens import runners
-from creditlens.plans.reference_sql import reference_sql
+from creditlens.plans.batches import export_profiles
+from creditlens.plans.reference_sql import EXPORT_PROFILES, reference_sql
+from creditlens.sources.readers import read_input
 from tests.helpers import norm, rows
 
 QUERIES = {
@@ -79,6 +81,11 @@ QUERIES = {
     "sink_parquet": runners.sink_parquet,
     "summary_page_job": runners.summary_page_job,
     "full_refresh_job": runners.full_refresh_job,
+    "link_repair_job": runners.link_repair_job,
+    "coverage_history": runners.coverage_history,
+    "title_coverage_report": runners.title_coverage_report,
+    "profession_genre_report": runners.profession_genre_report,
+    "missing_link_worklist_job": runners.missing_link_worklist_job,
 }
 
 ORDERED = {"profession_report", "profession_decade_report", "summary_view", "summary_page_job",
@@ -106,3 +113,8 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
         assert got == want
     else:
         assert Counter(got) == Counter(want)
+
+
+def test_export_profiles_match_reference_sql(spark, sf001, duck):
+    got = export_profiles(read_input(spark, sf001, "credit_batches"))
+    assert Counter(rows(got)) == Counter(tuple(norm(x) for x in r) for r in duck.execute(EXPORT_PROFILES).fetchall())
