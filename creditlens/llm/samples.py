@@ -20,8 +20,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
     ``labels`` has ``doc_id`` and the 0/1 column ``label``.  Texts over ``max_chars``
     characters are not learnt from, so the sample fits in memory whatever the corpus holds.
     """
+    # The sample is drawn from ids alone, so no text is shuffled but those of the sample.
+    # It has 2 * per_class ids at most, which is safe to broadcast.
     known = labels.select("doc_id", F.col(label).cast("int").alias("y")).where("doc_id IS NOT NULL")
-    rows = known.join(documents.select("doc_id", "text").where(F.length("text") <= max_chars), "doc_id").where("text <> ''")
+    texts = documents.select("doc_id", "text").where((F.length("text") <= max_chars) & (F.col("text") != ""))
+    rows = known.join(texts.select("doc_id"), "doc_id")
     drawn = [rows.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-    found = reduce(DataFrame.unionAll, drawn).select("text", "y").toPandas()
+    ids = reduce(DataFrame.unionAll, drawn).distinct()
+    found = texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "y").agg(F.min("text").alias("text"))
+    found = found.orderBy("y", F.xxhash64("doc_id"), "doc_id").select("text", "y").toPandas()
     return found.drop_duplicates("text", ignore_index=True)
