@@ -126,24 +126,25 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     Only the documents in ``first`` count, one for each distinct text.
 
     In every band group all members are compared with a few pivots.  Those that match one
-    are settled there; the others go on among themselves with twice as many pivots,
-    until nobody is left.  Documents already connected by the first comparisons need no
-    further ones.  So a group of any size costs a few rows per member, not all pairs.
+    are settled there; the others go on among themselves with eight times as many
+    pivots, until nobody is left.  Documents that the first comparisons linked to the same one
+    need no further ones.  So only members that match nobody meet many others.
     """
     # Signatures are far smaller than texts, so these are thinned out instead.  Neither side of the
     # joins with texts or signatures stays small as tables grow: both are merged, never broadcast.
     signed = texts.mapInArrow(_bands, "doc long, bands array<long>").join(first.select("doc").hint("merge"), "doc")
     bands = work.table(signed.select(F.explode("bands").alias("band"), "doc"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     waiting = work.table(bands.join(work.table(shared).hint("merge"), "band").withColumn("part", F.col("doc")))
     work.drop(bands)
     profiles = work.table(texts.join(waiting.select("doc").distinct().hint("merge"), "doc").mapInArrow(_profiles, "doc long, profile binary"))
     links, pivots = [], 1
     while not waiting.isEmpty():
-        slot = F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
-        chosen = waiting.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("doc", "part")).alias("least"))
+        # A group with no more members than pivots ends here: each member is a pivot for those after it.
+        ends, slot = F.col("n") <= pivots, F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
+        chosen = waiting.groupBy("band", F.when(ends, F.col("doc")).otherwise(slot).alias("slot")).agg(F.min(F.struct("doc", "part")).alias("least"))
         chosen = chosen.select("band", F.col("least.doc").alias("pivot"), F.col("least.part").alias("pivot_part"))
-        tried = waiting.join(work.table(chosen), "band")
+        tried = waiting.join(work.table(chosen), "band").where(~ends | (F.col("doc") > F.col("pivot")))
         pairs = tried.where("part <> pivot_part").select(F.greatest("doc", "pivot").alias("a"), F.least("doc", "pivot").alias("b")).distinct()
         one, other = profiles.toDF("a", "one"), profiles.toDF("b", "other")
         compared = pairs.join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long, similarity double")
@@ -151,13 +152,13 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
         near = links[-1].select(F.col("a").alias("doc"), F.col("b").alias("pivot"))
         near = near.unionByName(near.select(F.col("pivot").alias("doc"), F.col("doc").alias("pivot")))
         settled = tried.join(near, ["doc", "pivot"]).select("band", "doc").unionByName(tried.where("part = pivot_part").select("band", "doc"))
-        left = waiting.join(settled.distinct(), ["band", "doc"], "left_anti")
-        open_bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-        left = left.join(open_bands, "band")
+        left = waiting.where(~ends).drop("n").join(settled.distinct(), ["band", "doc"], "left_anti")
+        open_bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if pivots == 1:
-            parts = components(links[0].select("a", "b"), work).toDF("doc", "found")
-            left = left.join(parts, "doc", "left").select("band", "doc", F.coalesce("found", "part").alias("part"))
-        waiting, pivots = work.table(left), pivots * 2
+            least = near.groupBy("doc").agg(F.min("pivot").alias("found"))
+            left = left.join(least, "doc", "left").select("band", "doc", F.least("found", "part").alias("part"))
+            left = left.join(least.toDF("part", "found"), "part", "left").select("band", "doc", F.least("found", "part").alias("part"))
+        waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 8
     if not links:
         return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
     found = links[0]
