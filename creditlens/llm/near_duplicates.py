@@ -157,7 +157,6 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
         if pivots == 1:
             least = near.groupBy("doc").agg(F.min("pivot").alias("found"))
             left = left.join(least, "doc", "left").select("band", "doc", F.least("found", "part").alias("part"))
-            left = left.join(least.toDF("part", "found"), "part", "left").select("band", "doc", F.least("found", "part").alias("part"))
         waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 8
     if not links:
         return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
