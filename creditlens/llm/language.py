@@ -128,7 +128,9 @@ def language(model: Model, text: str, spark: SparkSession) -> Column:
 def learn(documents: DataFrame, most_rows: int = 2500, max_chars: int = 5000) -> Model:
     """Fit on at most ``most_rows`` documents with known ``lang`` and at most ``max_chars`` characters."""
     usable = documents.where("lang IS NOT NULL AND text <> ''").where(F.length("text") <= max_chars)
-    sample = usable.select("text", "lang", "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).toPandas()
+    # Drawn from ids alone, so only the sample's own texts reach Spark's driver; ``most_rows`` ids are safe to broadcast.
+    ids = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).distinct()
+    sample = usable.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row")).select("row.*").toPandas()
     if sample.empty:
         return fit([""], [UNDETERMINED])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
