@@ -3,8 +3,8 @@
 Each document gives a sparse set of seeds, runs of a few words.  A seed that several
 documents share is matched with its first document only, so a passage in n
 documents costs n rows.  Matches of two documents are chained in order, with a cost
-for gaps, and chains are aligned word by word: edited passages are found as well as
-exact ones.
+for gaps, and chains are aligned word by word and split where they stop being alike:
+edited passages are found as well as exact ones, and each of several that two documents share.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SEED, WINDOW = 5, 16
 GAP_COST = 0.05
 #: Words around a chain that alignment may extend it by, and to which fetched word ranges are rounded.
 MARGIN = 64
+#: Score that a foreign stretch between two passages costs at least (2 a word) for them to count as two.
+FOREIGN = 32
 
 
 def sparse_seeds(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -82,39 +84,81 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Words that the best alignment of two short stretches matches."""
-    if len(a) == len(b) and (same := int((a == b).sum())) >= len(a) - 1:
-        return same
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        row[1:] = np.maximum(row[1:], row[:-1] + (b == word))
-        row = np.maximum.accumulate(row)
-    return int(row[-1])
-
-
-def _reach(same: np.ndarray) -> int:
-    """How far a passage goes on: to the best sum of 1 for an equal word and -2 for another, before it falls by 8."""
-    total = np.cumsum(np.where(same, 1, -2))
-    peak = np.maximum(np.maximum.accumulate(total), 0)
-    stop = np.flatnonzero(peak - total > 8)
-    total = total[: stop[0]] if len(stop) else total
-    return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
-
-
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Align words ``a`` and ``b`` along the chained seeds at x and y: both ranges, and the share of equal words."""
+def _between(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Align the words between two seeds: the steps taken in ``a`` and in ``b``, and which of them meet equal words."""
+    short = min(len(a), len(b))
+    if max(len(a), len(b)) > MARGIN:  # go on from the seed before, then change over to the seed after where most words are equal
+        before = np.concatenate([[0], np.cumsum(a[:short] == b[:short])])
+        after = np.concatenate([[0], np.cumsum((a[len(a) - short :] == b[len(b) - short :])[::-1])])[::-1]
+        turn, extra = int((before + after).argmax()), np.ones(abs(len(a) - len(b)), np.int64)
+        same = np.concatenate([a[:turn] == b[:turn], extra == 0, a[len(a) - short + turn :] == b[len(b) - short + turn :]])
+        both = np.ones(turn, np.int64), np.ones(short - turn, np.int64)
+        x, y = (np.concatenate([both[0], extra * longer, both[1]]) for longer in (len(a) > len(b), len(b) > len(a)))
+        return x, y, same
+    most = np.zeros((len(a) + 1, len(b) + 1), np.int64)
+    for i, word in enumerate(a, 1):
+        most[i, 1:] = np.maximum(most[i - 1, 1:], most[i - 1, :-1] + (b == word))
+        most[i] = np.maximum.accumulate(most[i])
+    i, j, steps = len(a), len(b), []
+    while i or j:
+        if i and j and most[i, j] == most[i - 1, j - 1] + (a[i - 1] == b[j - 1]):
+            steps.append((1, 1, a[i - 1] == b[j - 1]))
+        else:
+            steps.append((1, 0, False) if i and most[i, j] == most[i - 1, j] else (0, 1, False))
+        i, j = i - steps[-1][0], j - steps[-1][1]
+    x, y, same = np.array(steps[::-1], np.int64).reshape(-1, 3).T
+    return x, y, same.astype(bool)
+
+
+def _alike(x: np.ndarray, y: np.ndarray, equal: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
+    """Parts of an alignment that are long and similar enough, given the words and equal words up to each step.
+
+    An equal word scores 1, another one -2 and a missing one -1.  A part has no end that lowers its
+    score.  One that is not similar enough is split where the score falls most, as is one
+    with a long foreign stretch between two halves that are passages themselves.
+    """
+    def enough(lo: int, hi: int) -> bool:
+        words = x[hi] - x[lo]
+        return words >= least_words and equal[hi] - equal[lo] >= similarity * max(words, y[hi] - y[lo])
+
+    total = 3 * equal - x - y
+    least = max(1, least_words * (3 * similarity - 2) - 1e-6)  # what every part has that is enough
+    found, open_parts = [], [(0, len(x) - 1)]
+    while open_parts:
+        lo, hi = open_parts.pop()
+        rise = total[lo : hi + 1] - np.minimum.accumulate(total[lo : hi + 1])
+        if x[hi] - x[lo] < least_words or rise.max() < least:
+            continue
+        end = hi - int(rise[::-1].argmax())
+        start = lo + int(total[lo : end + 1].argmin())
+        open_parts += [(lo, start), (end, hi)]
+        fall = np.maximum.accumulate(total[start : end + 1]) - total[start : end + 1]
+        after = start + int(fall.argmax())
+        before = after - int(total[start : after + 1][::-1].argmax())
+        if enough(start, end) and not (fall.max() >= FOREIGN and enough(start, before) and enough(after, end)):
+            found.append((start, end))
+        elif after > before:
+            open_parts += [(start, before), (after, end)]
+    return sorted(found)
+
+
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Align words ``a`` and ``b`` along the chained seeds at x and y: the passages found, as both ranges and the share of equal words."""
     back, ahead = min(x[0], y[0]), min(len(a) - x[-1], len(b) - y[-1])
-    left = _reach(a[x[0] - back : x[0]][::-1] == b[y[0] - back : y[0]][::-1])
-    right = _reach(a[x[-1] : x[-1] + ahead] == b[y[-1] : y[-1] + ahead])
-    equal = int((a[x[0] - left : x[0]] == b[y[0] - left : y[0]]).sum() + (a[x[-1] : x[-1] + right] == b[y[-1] : y[-1] + right]).sum())
-    turns = np.flatnonzero(np.diff(x - y)) + 1  # between turns the chain keeps to one diagonal
+    turns = (np.flatnonzero(np.diff(x - y)) + 1).tolist()  # between turns the chain keeps to one diagonal
+    steps = []
     for lo, hi in zip([0, *turns], [*turns, len(x)]):
-        equal += int((a[x[lo] : x[hi - 1]] == b[y[lo] : y[hi - 1]]).sum())
+        left, right = back if lo == 0 else 0, ahead if hi == len(x) else 0
+        same = a[x[lo] - left : x[hi - 1] + right] == b[y[lo] - left : y[hi - 1] + right]
+        steps.append((np.ones(len(same), np.int64), np.ones(len(same), np.int64), same))
         if hi < len(x):
-            equal += _common(a[x[hi - 1] : x[hi]], b[y[hi - 1] : y[hi]])
-    spans = x[0] - left, x[-1] + right, y[0] - left, y[-1] + right
-    return *map(int, spans), equal / max(spans[1] - spans[0], spans[3] - spans[2], 1)
+            steps.append(_between(a[x[hi - 1] : x[hi]], b[y[hi - 1] : y[hi]]))
+    u, v, equal = (np.concatenate([[0], np.cumsum(np.concatenate(c))]) for c in zip(*steps))
+    u, v, found = u + x[0] - back, v + y[0] - back, []
+    for lo, hi in _alike(u, v, equal, least_words, similarity):
+        share = (equal[hi] - equal[lo]) / max(u[hi] - u[lo], v[hi] - v[lo])
+        found.append((int(u[lo]), int(u[hi]), int(v[lo]), int(v[hi]), float(share)))
+    return found
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,16 +209,21 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc", "lo", "hi", "words"])
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(least_words: int, similarity: float):
     names = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "similarity"]
-    for batch in batches:
-        rows = []
-        fields = [batch.column(c).to_pylist() for c in ("doc", "source", "lo", "source_lo", "x", "y", "words", "source_words")]
-        for doc, source, lo, source_lo, x, y, a, b in zip(*fields):
-            a0, a1, b0, b1, share = align(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), np.array(x) - lo, np.array(y) - source_lo)
-            rows.append((doc, source, lo + a0, lo + a1, source_lo + b0, source_lo + b1, share))
-        kinds = [pa.int64()] * 6 + [pa.float64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
+    kinds = [pa.int64()] * 6 + [pa.float64()]
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            fields = [batch.column(c).to_pylist() for c in ("doc", "source", "lo", "source_lo", "x", "y", "words", "source_words")]
+            for doc, source, lo, source_lo, x, y, a, b in zip(*fields):
+                a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+                for a0, a1, b0, b1, share in align(a, b, np.array(x) - lo, np.array(y) - source_lo, least_words, similarity):
+                    rows.append((doc, source, lo + a0, lo + a1, source_lo + b0, source_lo + b1, share))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
+
+    return aligned
 
 
 def find_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -200,9 +249,9 @@ def find_passages(documents: DataFrame, least_words: int = 50, similarity: float
     stretches = work.table(texts.join(wanted, "doc").mapInArrow(_stretches, "doc long, lo long, hi long, words binary"))
     both = chains.join(stretches, ["doc", "lo", "hi"]).join(
         stretches.toDF("source", "source_lo", "source_hi", "source_words"), ["source", "source_lo", "source_hi"])
-    found = both.mapInArrow(
-        _aligned, "doc_id long, source_id long, start long, end long, source_start long, source_end long, similarity double")
-    return found.where((F.col("end") - F.col("start") >= least_words) & (F.col("similarity") >= similarity))
+    return both.mapInArrow(
+        _aligned(least_words, similarity),
+        "doc_id long, source_id long, start long, end long, source_start long, source_end long, similarity double")
 
 
 def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:

@@ -99,6 +99,23 @@ def test_passages_are_found_and_cut_once(docs):
     assert left[1] == "" and left[5].strip() == _prose(5) and _prose(99, 60) in left[4] and left[8] is None
 
 
+def test_each_of_several_shared_passages_is_found(spark):
+    one, two = _prose(70, 60), _prose(71, 60)
+    texts = [f"{one} {_prose(72, 100)} {two}", f"{one} {_prose(73, 100)} {two}", f"{one} {_prose(74, 90)} {two}"]
+    rows = spark.createDataFrame([(i, t, None, None, "") for i, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.source_id, r.start, r.end, r.similarity) for r in passages.find_passages(rows).collect()}
+    assert found == {(1, 0, 0, 60, 1.0), (1, 0, 160, 220, 1.0), (2, 0, 0, 60, 1.0), (2, 0, 150, 210, 1.0)}
+
+
+def test_alignment_follows_inserted_and_missing_words():
+    a = np.arange(1, 201)
+    b = np.concatenate([a[:50], [900, 901], a[50:57], a[58:130], a[170:]])
+    x = np.array([0, 20, 40, 70, 100, 120, 175, 190])
+    y = np.array([int(np.flatnonzero(b == a[i])[0]) for i in x])
+    assert passages.align(a, b, x, y, 50, 0.8) == [(0, 130, 0, 131, 129 / 131)]
+    assert passages.align(a, b, x, y, 25, 0.8) == [(0, 130, 0, 131, 129 / 131), (170, 200, 131, 161, 1.0)]
+
+
 def test_best_chain_equals_quadratic_search():
     rng = np.random.default_rng(5)
     for _ in range(20):
