@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found by collinear chaining of shared word runs.
 
-Each document gives a sparse set of seeds, runs of a few words.  A seed that several
-documents share is matched with its first document only, so a passage in n
-documents costs n rows.  Matches of two documents are chained in order, with a cost
+Each document gives a sparse set of seeds, runs of a few words and some long runs.  A seed that
+several documents share is matched with its first document only, so a passage in n
+documents costs n rows.  Long runs lead to a document with the whole passage where its
+sentences have other first documents.  Matches of two documents are chained in order, with a cost
 for gaps, and chains are aligned word by word and split where they stop being alike:
 edited passages are found as well as exact ones, and each of several that two documents share.
 """
@@ -22,6 +23,8 @@ from creditlens.llm.work import Work
 
 #: Words of a seed; of any WINDOW successive seeds of a text one at least is kept.
 SEED, WINDOW = 5, 16
+#: The same for long runs: 47 equal words always hold one that is kept.
+LONG, LONG_WINDOW = 32, 16
 #: Cost of each word between matches, on either side.
 GAP_COST = 0.05
 #: Words around a chain that alignment may extend it by, and to which fetched word ranges are rounded.
@@ -30,15 +33,18 @@ MARGIN = 64
 FOREIGN = 32
 
 
-def sparse_seeds(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the least of some window inside its text, once for successive equal hashes."""
-    steps = [1, 2, 4, 8]
+def sparse_seeds(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
+    """Positions whose hash is the least of some window inside its text, once for successive equal hashes.
+
+    ``window`` is a power of two.
+    """
+    steps = [1 << i for i in range(window.bit_length() - 1)]
     least = hashes.copy()
     for s in steps:
         least[:-s] = np.minimum(least[:-s], least[s:])
     whole = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(whole, offsets[:-1], 1)
-    np.add.at(whole, np.maximum(offsets[:-1], offsets[1:] - WINDOW + 1), -1)
+    np.add.at(whole, np.maximum(offsets[:-1], offsets[1:] - window + 1), -1)
     most = np.where(np.cumsum(whole[:-1]) > 0, least, np.uint64(0))
     for s in steps:
         most[s:] = np.maximum(most[s:], most[:-s].copy())
@@ -166,11 +172,13 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, docs = batch.column("text").to_pylist(), batch.column("doc").to_numpy()
         for lo, hi in slices(texts):
             w = words_of(texts[lo:hi])
-            grams, bounds = ngrams(w.hashes, w.offsets, SEED)
-            at = sparse_seeds(grams, bounds)
-            owner = np.searchsorted(bounds, at, side="right") - 1
-            columns = [grams[at].view(np.int64), docs[lo:hi][owner], (at - bounds[owner]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["seed", "doc", "at"])
+            for is_long, (words, window) in enumerate([(SEED, WINDOW), (LONG, LONG_WINDOW)]):
+                grams, bounds = ngrams(w.hashes, w.offsets, words)
+                at = sparse_seeds(grams, bounds, window)
+                owner = np.searchsorted(bounds, at, side="right") - 1
+                seeds = grams[at] >> np.uint64(1) << np.uint64(1) | np.uint64(is_long)  # long runs are odd
+                columns = [seeds.view(np.int64), docs[lo:hi][owner], (at - bounds[owner]).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["seed", "doc", "at"])
 
 
 def _ranges(at: np.ndarray) -> tuple[int, int]:
@@ -240,7 +248,10 @@ def find_passages(documents: DataFrame, least_words: int = 50, similarity: float
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("first.doc < last")
     shared = work.table(first.select("seed", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")))
     matched = seeds.join(shared, "seed").where("doc > source")
-    pairs = matched.groupBy("doc", "source").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")).where("size(matches) > 1")
+    # A long run counts as two matches, its first words and its last.
+    ends = F.expr(f"explode(if(seed % 2 = 0, array(0), array(0, {LONG - SEED})))").alias("on")
+    matched = matched.select("doc", "source", "at", "source_at", ends).select("doc", "source", F.expr("at + on AS at"), F.expr("source_at + on AS source_at"))
+    pairs = matched.groupBy("doc", "source").agg(F.collect_set(F.struct("at", "source_at")).alias("matches")).where("size(matches) > 1")
     chains = work.table(pairs.mapInArrow(
         _chains, "doc long, source long, lo long, hi long, source_lo long, source_hi long, x array<int>, y array<int>"))
     work.drop(seeds, shared)

@@ -107,6 +107,16 @@ def test_each_of_several_shared_passages_is_found(spark):
     assert found == {(1, 0, 0, 60, 1.0), (1, 0, 160, 220, 1.0), (2, 0, 0, 60, 1.0), (2, 0, 150, 210, 1.0)}
 
 
+def test_passage_is_found_though_its_halves_have_earlier_documents(spark):
+    rows = []
+    for k in range(20):
+        one, two = _prose(200 + k, 45), _prose(300 + k, 45)
+        rows += [(100 * i + k, f"{_prose(1000 * (i + 1) + k, 30)} {t} {_prose(1000 * (i + 5) + k, 30)}", None, None, "")
+                 for i, t in enumerate([one, two, f"{one} {two}", f"{one} {two}"])]
+    found = {(r.doc_id, r.source_id, r.start, r.end) for r in passages.find_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(300 + k, 200 + k, 30, 120) for k in range(20)}
+
+
 def test_alignment_follows_inserted_and_missing_words():
     a = np.arange(1, 201)
     b = np.concatenate([a[:50], [900, 901], a[50:57], a[58:130], a[170:]])
