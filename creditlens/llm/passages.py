@@ -1,6 +1,6 @@
 """Passages that repeat across documents, found by collinear chaining of shared word runs.
 
-Each document gives a sparse set of seeds, runs of a few words and some long runs.  A seed that
+Each document gives a set of seeds, runs of a few words and some long runs.  A seed that
 several documents share is matched with its first document only, so a passage in n
 documents costs n rows.  Long runs lead to a document with the whole passage where its
 sentences have other first documents.  Matches of two documents are chained in order, with a cost
@@ -22,7 +22,8 @@ from creditlens.llm.words import ngrams, slices, words_of
 from creditlens.llm.work import Work
 
 #: Words of a seed; of any WINDOW successive seeds of a text one at least is kept.
-SEED, WINDOW = 5, 16
+#: So many that copies with a fifth of their words changed still share some.
+SEED, WINDOW = 5, 4
 #: The same for long runs: 47 equal words always hold one that is kept.
 LONG, LONG_WINDOW = 32, 16
 #: Cost of each word between matches, on either side.
@@ -120,14 +121,14 @@ def _alike(x: np.ndarray, y: np.ndarray, equal: np.ndarray, least_words: int, si
     """Parts of an alignment that are long and similar enough, given the words and equal words up to each step.
 
     An equal word scores 1, another one -2 and a missing one -1.  A part has no end that lowers its
-    score.  One that is not similar enough is split where the score falls most, as is one
+    score, but a short one keeps ends of which half the words are equal.  One that is not similar enough is split where the score falls most, as is one
     with a long foreign stretch between two halves that are passages themselves.
     """
     def enough(lo: int, hi: int) -> bool:
         words = x[hi] - x[lo]
         return words >= least_words and equal[hi] - equal[lo] >= similarity * max(words, y[hi] - y[lo])
 
-    total = 3 * equal - x - y
+    total, mild = 3 * equal - x - y, 4 * equal - x - y
     least = max(1, least_words * (3 * similarity - 2) - 1e-6)  # what every part has that is enough
     found, open_parts = [], [(0, len(x) - 1)]
     while open_parts:
@@ -137,6 +138,9 @@ def _alike(x: np.ndarray, y: np.ndarray, equal: np.ndarray, least_words: int, si
             continue
         end = hi - int(rise[::-1].argmax())
         start = lo + int(total[lo : end + 1].argmin())
+        if x[end] - x[start] < least_words:
+            end = min(hi, end + least_words) - int(mild[end : min(hi, end + least_words) + 1][::-1].argmax())
+            start = max(lo, start - least_words) + int(mild[max(lo, start - least_words) : start + 1].argmin())
         open_parts += [(lo, start), (end, hi)]
         fall = np.maximum.accumulate(total[start : end + 1]) - total[start : end + 1]
         after = start + int(fall.argmax())

@@ -117,6 +117,18 @@ def test_passage_is_found_though_its_halves_have_earlier_documents(spark):
     assert found == {(300 + k, 200 + k, 30, 120) for k in range(20)}
 
 
+def test_edited_passages_are_found(spark):
+    rows, rng = [], random.Random(8)
+    for k in range(240):
+        words = _prose(5000 + k, (55, 75, 100)[k % 3]).split()
+        edited = list(words)
+        for i in rng.sample(range(2, len(words) - 2), int(len(words) * (0.1, 0.15, 0.19)[k // 3 % 3])):
+            edited[i] = f"changed{i}"
+        rows += [(1000 * i + k, f"{_prose(7000 + 1000 * i + k, 40)} {' '.join(t)} {_prose(9000 + 1000 * i + k, 40)}", None, None, "") for i, t in enumerate([words, edited])]
+    found = {(r.doc_id, r.source_id) for r in passages.find_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found <= {(1000 + k, k) for k in range(240)} and len(found) >= 0.97 * 240
+
+
 def test_alignment_follows_inserted_and_missing_words():
     a = np.arange(1, 201)
     b = np.concatenate([a[:50], [900, 901], a[50:57], a[58:130], a[170:]])
