@@ -1,7 +1,7 @@
 """Benchmark items inside training documents, found by rare word runs and scored by local alignment.
 
-Of every few successive word runs of a test item, the one that is rarest in the training
-corpus is a seed.  Where a seed occurs in a document, the words around it are
+All word runs of a test item are seeds that are rare in the training corpus, or no more common than
+copies of the item make them, and of every few successive runs at least the rarest.  Where a seed occurs in a document, the words around it are
 aligned with the item (Smith-Waterman), which also scores edited and paraphrased copies.
 """
 
@@ -20,6 +20,8 @@ from creditlens.llm.work import Work
 
 #: Words of a run, and of how many successive runs of an item the rarest is a seed.
 RUN, CHOICE = 4, 4
+#: Runs that occur so often at most are seeds in any case, as are those up to so many times as common as the item's median run.
+RARE, USUAL = 1000, 4
 #: Word runs that are sent to the executors at once (20 bytes each); a larger benchmark takes more passes.
 RUNS_IN_PASS = 2_000_000
 #: Scores of an equal word, another word and a gap.
@@ -140,7 +142,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     ranked = runs.join(counts.groupBy("run").agg(F.sum("n").alias("n")), "run")
     ranked = ranked.withColumn("rarest", F.expr(
         f"min(struct(n, run)) OVER (PARTITION BY row ORDER BY at RANGE BETWEEN CURRENT ROW AND {CHOICE - 1} FOLLOWING).run"))
-    seeds = work.table(runs.join(ranked.select("row", F.col("rarest").alias("run")).distinct(), ["row", "run"]))
+    # An exact copy makes the runs that an edited copy lacks the rarest, so these alone would miss the edited one.
+    ranked = ranked.withColumn("low", F.expr(f"n <= greatest({RARE}, {USUAL} * median(n) OVER (PARTITION BY row))"))
+    chosen = ranked.select("row", F.explode(F.expr("if(low, array(run, rarest), array(rarest))")).alias("run")).distinct()
+    seeds = work.table(runs.join(chosen, ["row", "run"]))
     near = "doc long, start long, stretch binary, seeds array<long>"
     around = work.table(reduce(DataFrame.unionAll, [texts.mapInArrow(_surroundings(p), near) for p in _passes(seeds)])
                         .withColumn("place", F.monotonically_increasing_id()))

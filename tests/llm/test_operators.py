@@ -160,6 +160,15 @@ def test_benchmark_items_are_found_exact_and_edited(spark, docs):
     assert found[100, 1].score == 1 and (found[100, 1].start, found[100, 1].end) == (120, 160) and 0.6 < found[101, 2].score < 1
 
 
+def test_edited_copies_of_items_are_found_beside_exact_ones(spark):
+    items = spark.createDataFrame([(k, _prose(400 + k, 42)) for k in range(10)], "item_id long, text string")
+    texts = [(k, f"{_prose(500 + k)} {_prose(400 + k, 42)} {_prose(600 + k)}") for k in range(10)]
+    texts += [(100 + k, f"{_prose(700 + k)} {_edited(_prose(400 + k, 42), 6)} {_prose(800 + k)}") for k in range(10)]
+    rows = spark.createDataFrame([(i, t, None, None, "") for i, t in texts], DOCS)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, items).collect()}
+    assert found == {(k, k) for k in range(10)} | {(100 + k, k) for k in range(10)}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((400, 8)).astype(np.float32)
