@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 #: What edits cost; a turn that stays although it is cut off costs one more.
 INSERT, REROLE, DELETE, CUT_OFF = 2, 2, 3, 1
 #: Turns that are aligned at once.
-PIECE = 128
+PIECE = 32
 BLANKS = " \t\n\v\f\r"
 #: Where the grammar stands: before all turns, after the system turn, after a pair, inside a pair.
 START, OPENED, PAIRED, ASKED = range(4)
@@ -62,29 +62,35 @@ def targets(state: int, length: int) -> list[tuple[str, int]]:
     return found
 
 
+def _least_cost(turns: int, length: int, more: int = 0) -> int:
+    """What it costs at least to bring turns to a length, with so many further insertions."""
+    return INSERT * (max(0, length - turns) + more) + (DELETE - CUT_OFF) * max(0, turns - length)
+
+
 def align(turns: list[Turn], target: str, limit: float) -> tuple[int, str] | None:
-    """The least cost and audit that turn the turns into ``target``, or None if that costs more than ``limit``."""
+    """The least cost and audit that turn the turns into ``target``, or None if that costs more than ``limit``.
+
+    No turn here has to go.  What a cut-off turn costs in any case is left out, so deleting it is cheaper by that much.
+    """
     n, m = len(turns), len(target)
-    spare = limit - (INSERT * (m - n) if m > n else DELETE * (n - m))
+    spare = limit - _least_cost(n, m)
     if spare < 0:
         return None
-    beyond = int(min(spare // (INSERT + DELETE), n + m))  # each step off the straight band costs an insertion and a deletion
+    beyond = min(spare // _least_cost(1, 0, 1), n + m)  # each step off the straight band costs a deletion and an insertion
     low, high = min(0, m - n) - beyond, max(0, m - n) + beyond
     width = high - low + 3
     table = [[inf] * width for _ in range(n + 1)]  # table[i][j - i - low + 1]: turns from i on against the target from j on
     for i in range(n, -1, -1):
         row, below = table[i], table[i + 1] if i < n else None
         turn = turns[i] if below else None
-        stays = turn and turn.fault not in ("blank", "duplicate")
-        extra = CUT_OFF if turn and turn.fault == "truncated" else 0
+        delete = DELETE - CUT_OFF if turn and turn.fault == "truncated" else DELETE
         for j in range(min(m, i + high), max(0, i + low) - 1, -1):
             c = j - i - low + 1
             best = 0 if i == n and j == m else inf
             if below:
-                best = DELETE + below[c - 1]
-                if stays and j < m:
-                    price = 0 if turn.role[:1] == target[j] else REROLE if target[j] != "s" else inf
-                    best = min(best, price + extra + below[c])
+                best = delete + below[c - 1]
+                if j < m:
+                    best = min(best, below[c] + (0 if turn.role[:1] == target[j] else REROLE if target[j] != "s" else inf))
             if j < m and target[j] != "s":
                 best = min(best, INSERT + row[c + 1])
             row[c] = best
@@ -94,7 +100,7 @@ def align(turns: list[Turn], target: str, limit: float) -> tuple[int, str] | Non
     i, j, audit = 0, 0, []
     while i < n or j < m:  # edits are tried in the order of their initials, so the audit is the least one
         c, left = j - i - low + 1, table[i][j - i - low + 1]
-        if i < n and DELETE + table[i + 1][c - 1] == left:
+        if i < n and DELETE - CUT_OFF * (turns[i].fault == "truncated") + table[i + 1][c - 1] == left:
             audit.append("D")
             i += 1
         elif j < m and target[j] != "s" and INSERT + table[i][c + 1] == left:
@@ -106,14 +112,30 @@ def align(turns: list[Turn], target: str, limit: float) -> tuple[int, str] | Non
     return int(total), "".join(audit)
 
 
+def _with_deletions(turns: list[Turn], audit: str) -> str:
+    """Add a deletion for each turn that has to go, as early as it can come, to an audit of the others."""
+    edits, rest = [], iter(audit)
+    for turn in turns:
+        if turn.fault in ("blank", "duplicate"):
+            edits.append("D")
+            continue
+        for edit in rest:
+            edits.append(edit)
+            if edit != "I":
+                break
+    return "".join([*edits, *rest])
+
+
 def cheapest(turns: list[Turn], state: int, last: bool) -> dict[int, tuple[int, str]]:
     """The cheapest audits from a state: one for each state that can be reached, or only the best complete one if these turns are the last."""
-    n = len(turns)
+    kept = [t for t in turns if t.fault not in ("blank", "duplicate")]
+    n = len(kept)
+    due = DELETE * (len(turns) - n) + CUT_OFF * sum(t.fault == "truncated" for t in kept)
     most = DELETE * n + 2 * INSERT  # delete all turns and complete a pair
     limit = 4
     while True:
         found: dict[int, tuple[int, str]] = {}
-        lengths = sorted(range(n + limit // INSERT + 1), key=lambda k: INSERT * (k - n) if k > n else DELETE * (n - k))
+        lengths = sorted(range(n + limit // INSERT + 1), key=lambda k: _least_cost(n, k))
         for length in lengths:
             for target, end in targets(state, length):
                 if last and end not in (START, PAIRED):
@@ -121,11 +143,11 @@ def cheapest(turns: list[Turn], state: int, last: bool) -> dict[int, tuple[int,
                 group = PAIRED if last else end
                 # The first states are reached with next to no turns left, whatever that costs.
                 bound = found[group][0] if group in found else limit if last or end in (PAIRED, ASKED) else most
-                got = align(turns, target, bound)
+                got = align(kept, target, bound)
                 if got and (group not in found or got < found[group]):
                     found[group] = got
         if PAIRED in found and (last or ASKED in found) or limit >= most:
-            return found
+            return {end: (due + cost, _with_deletions(turns, audit)) for end, (cost, audit) in found.items()}
         limit = min(most, 2 * limit)
 
 
