@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found by collinear chaining of shared word runs.
 
-Each document gives a set of seeds, runs of a few words and some long runs.  A seed that
-several documents share is matched with its first document only, so a passage in n
-documents costs n rows.  Long runs lead to a document with the whole passage where its
+Each document gives a set of seeds, runs of a few words and some long runs.  All seeds are
+sorted once, in ranges that may split a frequent seed.  A seed that several documents share is
+matched with its first document only, so a passage in n documents costs n rows.  Long runs lead to a document with the whole passage where its
 sentences have other first documents.  Matches of two documents are chained in order, with a cost
-for gaps, and chains are aligned word by word and split where they stop being alike:
+for gaps, and chains are aligned word by word, through every gap, and split where they stop being alike:
 edited passages are found as well as exact ones, and each of several that two documents share.
 """
 
@@ -30,6 +30,8 @@ LONG, LONG_WINDOW = 32, 16
 GAP_COST = 0.05
 #: Words around a chain that alignment may extend it by, and to which fetched word ranges are rounded.
 MARGIN = 64
+#: How often a gap is divided; only texts whose parts are in reverse order come near it.
+DEPTH = 50
 #: Score that a foreign stretch between two passages costs at least (2 a word) for them to count as two.
 FOREIGN = 32
 
@@ -91,17 +93,42 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def _between(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Align the words between two seeds: the steps taken in ``a`` and in ``b``, and which of them meet equal words."""
+def _anchors(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best chain of runs that occur once in ``a`` and once in ``b``, starting with both beginnings."""
+    once = []
+    for words in (a, b):
+        runs, at, times = np.unique(ngrams(words.astype(np.uint64), np.array([0, len(words)]), SEED)[0], return_index=True, return_counts=True)
+        once.append((runs[times == 1], at[times == 1]))
+    _, i, j = np.intersect1d(once[0][0], once[1][0], assume_unique=True, return_indices=True)
+    x, y = once[0][1][i], once[1][1][j]
+    x, y = x[(x > 0) & (y > 0)], y[(x > 0) & (y > 0)]
+    best = chain(x, y)[0] if len(x) else []
+    return np.append(0, x[best]).astype(np.int64), np.append(0, y[best]).astype(np.int64)
+
+
+def _straight(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Align two stretches of equal length word by word."""
+    return np.ones(len(a), np.int64), np.ones(len(a), np.int64), a == b
+
+
+def _between(a: np.ndarray, b: np.ndarray, depth: int = 0) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Align the words from one seed to the next: the steps taken in ``a`` and in ``b``, and which of them meet equal words.
+
+    Long gaps are divided at the runs that both sides share, until what is left is short or foreign.
+    """
     short = min(len(a), len(b))
-    if max(len(a), len(b)) > MARGIN:  # go on from the seed before, then change over to the seed after where most words are equal
+    if max(len(a), len(b)) > MARGIN:
+        x, y = _anchors(a, b) if depth < DEPTH else ([0], [0])
+        if len(x) > 1:
+            return [*_along(a, b, x, y, depth + 1), *_between(a[x[-1] :], b[y[-1] :], depth + 1)]
+        # Foreign: go on from the seed before, then change over to the seed after where most words are equal.
         before = np.concatenate([[0], np.cumsum(a[:short] == b[:short])])
         after = np.concatenate([[0], np.cumsum((a[len(a) - short :] == b[len(b) - short :])[::-1])])[::-1]
         turn, extra = int((before + after).argmax()), np.ones(abs(len(a) - len(b)), np.int64)
         same = np.concatenate([a[:turn] == b[:turn], extra == 0, a[len(a) - short + turn :] == b[len(b) - short + turn :]])
         both = np.ones(turn, np.int64), np.ones(short - turn, np.int64)
         x, y = (np.concatenate([both[0], extra * longer, both[1]]) for longer in (len(a) > len(b), len(b) > len(a)))
-        return x, y, same
+        return [(x, y, same)]
     most = np.zeros((len(a) + 1, len(b) + 1), np.int64)
     for i, word in enumerate(a, 1):
         most[i, 1:] = np.maximum(most[i - 1, 1:], most[i - 1, :-1] + (b == word))
@@ -114,7 +141,23 @@ def _between(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
             steps.append((1, 0, False) if i and most[i, j] == most[i - 1, j] else (0, 1, False))
         i, j = i - steps[-1][0], j - steps[-1][1]
     x, y, same = np.array(steps[::-1], np.int64).reshape(-1, 3).T
-    return x, y, same.astype(bool)
+    return [(x, y, same.astype(bool))]
+
+
+def _along(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, depth: int = 0) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Align from the first seed to the last: word by word on one diagonal, and freely where it changes or its words differ."""
+    apart = np.diff(x - y) != 0
+    for lo, hi in zip([0, *(np.flatnonzero(apart) + 1)], [*np.flatnonzero(apart), len(x) - 1]):
+        other = a[x[lo] : x[hi]] != b[y[lo] : y[hi]]
+        # A word missing here and another added there shift all words between them.
+        shifted = np.flatnonzero(other[:-2] & other[1:-1] & other[2:]) + x[lo]
+        apart[np.searchsorted(x, shifted, side="right") - 1] = True
+    turns, steps = (np.flatnonzero(apart) + 1).tolist(), []
+    for lo, hi in zip([0, *turns], [*turns, len(x)]):
+        steps.append(_straight(a[x[lo] : x[hi - 1]], b[y[lo] : y[hi - 1]]))
+        if hi < len(x):
+            steps += _between(a[x[hi - 1] : x[hi]], b[y[hi - 1] : y[hi]], depth)
+    return steps
 
 
 def _alike(x: np.ndarray, y: np.ndarray, equal: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
@@ -155,14 +198,9 @@ def _alike(x: np.ndarray, y: np.ndarray, equal: np.ndarray, least_words: int, si
 def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Align words ``a`` and ``b`` along the chained seeds at x and y: the passages found, as both ranges and the share of equal words."""
     back, ahead = min(x[0], y[0]), min(len(a) - x[-1], len(b) - y[-1])
-    turns = (np.flatnonzero(np.diff(x - y)) + 1).tolist()  # between turns the chain keeps to one diagonal
-    steps = []
-    for lo, hi in zip([0, *turns], [*turns, len(x)]):
-        left, right = back if lo == 0 else 0, ahead if hi == len(x) else 0
-        same = a[x[lo] - left : x[hi - 1] + right] == b[y[lo] - left : y[hi - 1] + right]
-        steps.append((np.ones(len(same), np.int64), np.ones(len(same), np.int64), same))
-        if hi < len(x):
-            steps.append(_between(a[x[hi - 1] : x[hi]], b[y[hi - 1] : y[hi]]))
+    before = _straight(a[x[0] - back : x[0]], b[y[0] - back : y[0]])
+    after = _straight(a[x[-1] : x[-1] + ahead], b[y[-1] : y[-1] + ahead])
+    steps = [before, *_along(a, b, x, y), after]
     u, v, equal = (np.concatenate([[0], np.cumsum(np.concatenate(c))]) for c in zip(*steps))
     u, v, found = u + x[0] - back, v + y[0] - back, []
     for lo, hi in _alike(u, v, equal, least_words, similarity):
@@ -185,6 +223,44 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["seed", "doc", "at"])
 
 
+def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match sorted seeds with their first place in this range.
+
+    The range's first seed may have begun in the range before.  All its places are kept, with the seed
+    in ``open``, and so is the first place of the range's last seed.
+    """
+    names = ["open", "is_long", "doc", "at", "source", "source_at"]
+    seeds, first = 0, None
+    for batch in batches:
+        seed, doc, at = (batch.column(c).to_numpy() for c in ("seed", "doc", "at"))
+        new = np.diff(seed, prepend=seed[:1]) != 0
+        new[:1] = first is None or seed[:1] != first[0]
+        begins, nth = np.flatnonzero(new), np.cumsum(new)
+        previous = first or (0, 0, 0)
+        source, source_at = (np.append(p, c[begins])[nth] for p, c in zip(previous[1:], (doc, at)))
+        is_open = nth + seeds == 1
+        kept = pa.array(is_open | (doc != source))
+        columns = [pa.array(seed, mask=~is_open), pa.array(seed % 2 != 0), pa.array(doc), pa.array(at), pa.array(source), pa.array(source_at.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([c.filter(kept) for c in columns], names)
+        seeds += len(begins)
+        first = (seed[-1], source[-1], source_at[-1]) if len(seed) else first
+    if first:
+        seed, doc, at = map(int, first)
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int64(), pa.int32()]
+        yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((seed, seed % 2 != 0, doc, at, doc, at), kinds)], names)
+
+
+def _matches(seeds: DataFrame, work: Work) -> DataFrame:
+    """Each seed's places with its first document and the place there, but for those in that document."""
+    ranges = seeds.repartitionByRange("seed", "doc", "at").sortWithinPartitions("seed", "doc", "at")
+    found = work.table(ranges.mapInArrow(_first_places, "open long, is_long boolean, doc long, at int, source long, source_at int"))
+    # A range opens with one seed and ends with one, so there are at most two for each task.
+    first = found.where("open IS NOT NULL").groupBy("open").agg(F.min(F.struct("source", "source_at")).alias("first"))
+    carried = found.join(F.broadcast(first), "open", "left")
+    places = [F.coalesce(f"first.{c}", c).alias(c) for c in ("source", "source_at")]
+    return carried.select("is_long", "doc", "at", *places).where("doc > source")
+
+
 def _ranges(at: np.ndarray) -> tuple[int, int]:
     """The words to fetch around a chain, from and to multiples of MARGIN."""
     return max(0, int(at[0]) // MARGIN - 1) * MARGIN, (int(at[-1]) // MARGIN + 2) * MARGIN
@@ -244,24 +320,23 @@ def find_passages(documents: DataFrame, least_words: int = 50, similarity: float
     A row per passage: ``doc_id``, the earlier document ``source_id``, the words from ``start``
     up to ``end`` and their counterpart there, counted from 0, and the share of equal words, at
     least ``similarity``.  Copies of whole documents are passages too.  Null or empty texts have none, and
-    rows with a null ``doc_id`` are left out.
+    rows with a null ``doc_id`` are left out.  Repeated rows count once; of different texts with one
+    ``doc_id``, each passage is read from either.
     """
     work = Work(documents.sparkSession, "passages")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).where("doc IS NOT NULL AND text <> ''")
-    seeds = work.table(texts.mapInArrow(_seeds, "seed long, doc long, at int"))
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("first.doc < last")
-    shared = work.table(first.select("seed", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")))
-    matched = seeds.join(shared, "seed").where("doc > source")
+    matched = _matches(texts.mapInArrow(_seeds, "seed long, doc long, at int"), work)
     # A long run counts as two matches, its first words and its last.
-    ends = F.expr(f"explode(if(seed % 2 = 0, array(0), array(0, {LONG - SEED})))").alias("on")
+    ends = F.expr(f"explode(if(is_long, array(0, {LONG - SEED}), array(0)))").alias("on")
     matched = matched.select("doc", "source", "at", "source_at", ends).select("doc", "source", F.expr("at + on AS at"), F.expr("source_at + on AS source_at"))
     pairs = matched.groupBy("doc", "source").agg(F.collect_set(F.struct("at", "source_at")).alias("matches")).where("size(matches) > 1")
     chains = work.table(pairs.mapInArrow(
         _chains, "doc long, source long, lo long, hi long, source_lo long, source_hi long, x array<int>, y array<int>"))
-    work.drop(seeds, shared)
     ranges = chains.select("doc", "lo", "hi").unionByName(chains.selectExpr("source AS doc", "source_lo AS lo", "source_hi AS hi"))
     wanted = ranges.groupBy("doc").agg(F.collect_set(F.struct("lo", "hi")).alias("wanted"))
-    stretches = work.table(texts.join(wanted, "doc").mapInArrow(_stretches, "doc long, lo long, hi long, words binary"))
+    stretches = texts.join(wanted, "doc").mapInArrow(_stretches, "doc long, lo long, hi long, words binary")
+    longest = F.max(F.struct(F.length("words").alias("n"), "words"))["words"]  # repeated rows count once
+    stretches = work.table(stretches.groupBy("doc", "lo", "hi").agg(longest.alias("words")))
     both = chains.join(stretches, ["doc", "lo", "hi"]).join(
         stretches.toDF("source", "source_lo", "source_hi", "source_words"), ["source", "source_lo", "source_hi"])
     return both.mapInArrow(
@@ -270,10 +345,13 @@ def find_passages(documents: DataFrame, least_words: int = 50, similarity: float
 
 
 def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
-    """The text without the words in these ranges, and without the white space and marks that follow them."""
+    """The text without the words in these ranges, and without the white space and marks that follow them.
+
+    Ranges may reach beyond the text, as a text's passages may come from another one with its id.
+    """
     w = words_of([text])
     kept, at = [], 0
-    for start, end in sorted(ranges):
+    for start, end in sorted(r for r in ranges if r[0] < len(w.starts)):
         begin = int(w.starts[start])
         if begin > at:
             kept.append(text[at:begin])
@@ -282,12 +360,12 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """Take the passages out of their documents' ``text``; every document and column stays."""
+    """Take the passages out of their documents' ``text``; every row and column stays, repeated rows too."""
     ranges = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("__ranges"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([without_ranges(t, [(r["start"], r["end"]) for r in rs]) for t, rs in zip(texts, ranges)], dtype=object)
+        return pd.Series([t and without_ranges(t, [(r["start"], r["end"]) for r in rs]) for t, rs in zip(texts, ranges)], dtype=object)
 
     joined = documents.join(ranges, "doc_id", "left")
     touched = joined.where("__ranges IS NOT NULL").withColumn("text", cut("text", "__ranges"))

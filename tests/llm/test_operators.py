@@ -10,6 +10,7 @@ import pytest
 
 from creditlens.llm import chat, decontamination, language, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
 from creditlens.llm.encoding import vocabulary_path
+from creditlens.llm.work import Work
 
 DOCS = "doc_id long, text string, lang string, source string, band string"
 
@@ -138,6 +139,34 @@ def test_alignment_follows_inserted_and_missing_words():
     assert passages.align(a, b, x, y, 25, 0.8) == [(0, 130, 0, 131, 129 / 131), (170, 200, 131, 161, 1.0)]
 
 
+@pytest.mark.parametrize("apart", [20, 62, 100, 250, 3000])
+def test_alignment_follows_changes_between_distant_seeds(apart):
+    a = np.arange(1, apart + 61)
+    missing = np.delete(a, [apart // 3, apart // 3 + 1])
+    moved = np.insert(np.delete(a, apart // 4), apart - apart // 4, 9999)
+    for b, equal in ((missing, len(a) - 2), (moved, len(a) - 1)):
+        x = np.array([0, apart])
+        y = np.array([0, int(np.flatnonzero(b == a[apart])[0])])
+        assert passages.align(a, b, x, y, 50, 0.8) == [(0, len(a), 0, len(b), equal / len(a))]
+
+
+def test_frequent_seed_is_split_over_ranges(spark):
+    seeds = spark.createDataFrame([(5, d, d % 7) for d in range(4000, 0, -1)] + [(s, s, 1) for s in range(10, 90)] + [(91, 3, 4), (91, 8, 6)], "seed long, doc long, at int")
+    found = {(r.is_long, r.doc, r["at"], r.source, r.source_at) for r in passages._matches(seeds, Work(spark, "test")).collect()}
+    assert found == {(True, d, d % 7, 1, 1) for d in range(2, 4001)} | {(True, 8, 6, 3, 4)}
+
+
+def test_passages_of_repeated_rows_and_ids(spark):
+    shared = _prose(99, 60)
+    texts = [(1, f"{_prose(3)} {shared}"), (2, f"{_prose(5)} {shared}"), (2, f"{_prose(5)} {shared}"), (3, f"{_prose(6, 400)} {shared}"), (3, "short"), (3, None)]
+    rows = spark.createDataFrame([(i, t, None, None, "") for i, t in texts], DOCS)
+    found = passages.find_passages(rows)
+    assert sorted((r.doc_id, r.source_id, r.start, r.end) for r in found.collect()) == [(2, 1, 120, 180), (3, 1, 400, 460)]
+    left = [(r.doc_id, r.text) for r in passages.cut_passages(rows, found).collect()]
+    assert len(left) == 6 and left.count((2, f"{_prose(5)} ")) == 2 and (3, "short") in left
+    assert passages.find_passages(rows.limit(0)).isEmpty()
+
+
 def test_best_chain_equals_quadratic_search():
     rng = np.random.default_rng(5)
     for _ in range(20):
