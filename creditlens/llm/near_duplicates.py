@@ -10,7 +10,7 @@ the earliest dart that hits the document's own region.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from creditlens.llm.work import Work
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands of signature coordinates; documents that agree on a whole band are compared.
-#: Of pairs with similarity 0.8, 99.4% agree on a band, and 2% of those with 0.5.
-BANDS, ROWS = 72, 12
+#: Of pairs with similarity 0.8, 99.9% agree on a band, and 2% of those with 0.5.
+BANDS, ROWS = 98, 12
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -128,7 +128,9 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     In every band group all members are compared with a few pivots.  Those that match one
     are settled there; the others go on among themselves with eight times as many
     pivots, until nobody is left.  Documents that the first comparisons linked to the same one
-    need no further ones.  So only members that match nobody meet many others.
+    need no further ones.  So only members that match nobody meet many others.  At last the classes
+    found are compared where settled documents of one share a band with another, so no link between
+    classes is lost.
     """
     # Signatures are far smaller than texts, so these are thinned out instead.  Neither side of the
     # joins with texts or signatures stays small as tables grow: both are merged, never broadcast.
@@ -138,32 +140,61 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     waiting = work.table(bands.join(work.table(shared).hint("merge"), "band").withColumn("part", F.col("doc")))
     work.drop(bands)
     profiles = work.table(texts.join(waiting.select("doc").distinct().hint("merge"), "doc").mapInArrow(_profiles, "doc long, profile binary"))
-    links, pivots = [], 1
+    members, links, gone, pivots = waiting, [], [], 1
     while not waiting.isEmpty():
         # A group with no more members than pivots ends here: each member is a pivot for those after it.
         ends, slot = F.col("n") <= pivots, F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
         chosen = waiting.groupBy("band", F.when(ends, F.col("doc")).otherwise(slot).alias("slot")).agg(F.min(F.struct("doc", "part")).alias("least"))
-        chosen = chosen.select("band", F.col("least.doc").alias("pivot"), F.col("least.part").alias("pivot_part"))
-        tried = waiting.join(work.table(chosen), "band").where(~ends | (F.col("doc") > F.col("pivot")))
-        pairs = tried.where("part <> pivot_part").select(F.greatest("doc", "pivot").alias("a"), F.least("doc", "pivot").alias("b")).distinct()
-        one, other = profiles.toDF("a", "one"), profiles.toDF("b", "other")
-        compared = pairs.join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long, similarity double")
-        links.append(work.table(compared.where(F.col("similarity") >= SIMILARITY)))
+        chosen = work.table(chosen.select("band", F.col("least.doc").alias("pivot"), F.col("least.part").alias("pivot_part")))
+        tried = waiting.join(chosen, "band").where(~ends | (F.col("doc") > F.col("pivot")))
+        compared = work.table(_compared(tried.where("part <> pivot_part").select("doc", "pivot"), profiles))
+        links.append(compared.where(F.col("similarity") >= SIMILARITY))
         near = links[-1].select(F.col("a").alias("doc"), F.col("b").alias("pivot"))
         near = near.unionByName(near.select(F.col("pivot").alias("doc"), F.col("doc").alias("pivot")))
-        settled = tried.join(near, ["doc", "pivot"]).select("band", "doc").unionByName(tried.where("part = pivot_part").select("band", "doc"))
-        left = waiting.where(~ends).drop("n").join(settled.distinct(), ["band", "doc"], "left_anti")
+        settled = tried.join(near, ["doc", "pivot"]).select("band", "doc", "pivot").unionByName(tried.where("part = pivot_part").select("band", "doc", "pivot"))
+        # A pivot has met all members, unlike those that it settles.
+        settled = work.table(settled.groupBy("band", "doc").agg(F.max(F.col("doc") != F.col("pivot")).alias("early")))
+        gone.append(settled.where("early").join(waiting.where(~ends).select("band", "doc"), ["band", "doc"]).select("band", "doc"))
+        left = waiting.where(~ends).drop("n").join(settled, ["band", "doc"], "left_anti")
         open_bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if pivots == 1:
+            centres, distances = chosen, compared
             least = near.groupBy("doc").agg(F.min("pivot").alias("found"))
             left = left.join(least, "doc", "left").select("band", "doc", F.least("found", "part").alias("part"))
         waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 8
     if not links:
         return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found
+    found = work.table(reduce(DataFrame.unionByName, links).distinct())
+    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, components(found.select("a", "b"), work))
+    return found.unionByName(work.table(_compared(pairs, profiles).where(F.col("similarity") >= SIMILARITY)))
+
+
+def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The exact similarity of each pair ``doc, pivot``, as ``a, b, similarity`` with the larger document first."""
+    pairs = pairs.select(F.greatest("doc", "pivot").alias("a"), F.least("doc", "pivot").alias("b")).distinct()
+    one, other = profiles.toDF("a", "one"), profiles.toDF("b", "other")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long, similarity double")
+
+
+def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distances: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``doc, pivot`` of different classes that share a band and may be similar, at least one of them settled there.
+
+    Unsettled ones have met already.  One minus the similarity is a metric, so documents whose distances
+    to the band's first pivot differ too much cannot be similar.  Two members of a band's largest
+    class need no comparison, so a band costs its other members times all, not the square of all.
+    """
+    far = 1 - SIMILARITY + 1e-9
+    pivot = F.greatest("doc", "pivot").alias("a"), F.least("doc", "pivot").alias("b")
+    placed = members.select("band", "doc").join(centres.select("band", "pivot"), "band").select("band", "doc", *pivot)
+    placed = placed.join(distances, ["a", "b"], "left").join(settled.withColumn("settled", F.lit(True)), ["band", "doc"], "left")
+    placed = placed.join(classes.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "band", "doc", F.coalesce("component", "doc").alias("class"), F.coalesce("settled", F.lit(False)).alias("settled"),
+        (1 - F.coalesce("similarity", F.lit(1.0))).alias("far"))
+    sizes = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.max("settled").alias("any"))
+    mixed = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("any").alias("any"))
+    placed = placed.join(mixed.where("classes > 1 AND any").select("band", "largest"), "band")
+    odd = placed.where("class <> largest").select("band", F.col("doc").alias("pivot"), F.col("class").alias("other"), F.col("settled").alias("too"), F.col("far").alias("away"))
+    return placed.join(odd, "band").where((F.col("class") != F.col("other")) & (F.col("settled") | F.col("too")) & (F.abs(F.col("far") - F.col("away")) <= far)).select("doc", "pivot")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -85,6 +85,45 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def _similar_classes(texts):
+    """Classes by comparing all pairs of texts over their counted five-word runs."""
+    runs = {t: i for i, t in enumerate({r for t in texts for r in zip(*[t.split()[k:] for k in range(5)])})}
+    sets = [np.array(sorted(runs[r] for r in zip(*[t.split()[k:] for k in range(5)]))) for t in texts]
+    held, label = np.zeros((len(texts), len(runs)), np.float32), list(range(len(texts)))
+    for row, own in zip(held, sets):
+        row[own] = 1
+    sizes, shared = held.sum(1), held @ held.T
+    near = shared >= 0.8 * (sizes[:, None] + sizes - shared) - 1e-4
+
+    def root(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+
+    for i, j in zip(*np.nonzero(np.triu(near, 1))):
+        a, b = sorted((root(i), root(j)))
+        label[b] = a
+    return [root(i) for i in range(len(texts))]
+
+
+def test_documents_like_one_outlying_copy_keep_their_link(spark):
+    rng, words = random.Random(3), _prose(40, 200).split()
+
+    def changed(base, n):
+        base = list(base)
+        for i in rng.sample(range(len(base)), n):
+            base[i] = f"w{rng.getrandbits(40)}"
+        return base
+
+    copies = [changed(words, 2) for _ in range(700)]
+    texts = [" ".join(c) for c in copies + [changed(rng.choice(copies), 4) for _ in range(200)]]
+    rng.shuffle(texts)
+    rows = spark.createDataFrame([(i, t, None, None, "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    wanted = _similar_classes(texts)
+    assert sum(got[i] != c for i, c in enumerate(wanted)) <= 2
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     elements = np.array([1, 2, 3, 1, 2, 4], np.uint64)
     signed = near_duplicates.signatures(elements, np.array([2.5, 1, 1, 1.5, 1, 2]), np.array([0, 0, 0, 1, 1, 1]), 3, 6000)
