@@ -14,7 +14,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.components import components
@@ -24,8 +24,12 @@ from creditlens.llm.work import Work
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands of signature coordinates; documents that agree on a whole band are compared.
-#: Of pairs with similarity 0.8, 99.9% agree on a band, and 2% of those with 0.5.
-BANDS, ROWS = 98, 12
+#: Of pairs with similarity 0.8, 99.4% agree on a band, and 2% of those with 0.5.
+BANDS, ROWS = 72, 12
+#: A sketch has two bits for each coordinate, in two planes.  Documents as similar as SIMILARITY differ in three of four
+#: coordinates that they do not share, and in four standard deviations more in at most one case of 30,000.
+PLANE = -(-BANDS * ROWS // 64)
+MOST_APART = int((_apart := (1 - SIMILARITY) * 3 / 4) * BANDS * ROWS + 4 * (_apart * (1 - _apart) * BANDS * ROWS) ** 0.5)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -80,7 +84,7 @@ def _weighted(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for each document and band of its signature."""
+    """A hash for each band of a document's signature, and the signature's sketch."""
     for batch in batches:
         texts, docs = batch.column("text").to_pylist(), batch.column("doc").to_numpy()
         for lo, hi in slices(texts, 1 << 19):
@@ -92,7 +96,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = found[:, 0, 0] != _EMPTY
             offsets = pa.array(np.arange(some.sum() + 1) * BANDS, pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(keys[some].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(docs[lo:hi][some]), lists], ["doc", "bands"])
+            bits = np.zeros((some.sum(), 2, PLANE * 64), np.uint8)
+            for plane in (0, 1):
+                bits[:, plane, : BANDS * ROWS] = found[some].reshape(len(bits), -1) >> np.uint64(plane) & np.uint64(1)
+            sketches = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(bits, 2).view(np.int64).ravel()), 2 * PLANE).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(docs[lo:hi][some]), lists, sketches], ["doc", "bands", "sketch"])
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +142,11 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     """
     # Signatures are far smaller than texts, so these are thinned out instead.  Neither side of the
     # joins with texts or signatures stays small as tables grow: both are merged, never broadcast.
-    signed = texts.mapInArrow(_bands, "doc long, bands array<long>").join(first.select("doc").hint("merge"), "doc")
-    bands = work.table(signed.select(F.explode("bands").alias("band"), "doc"))
+    signed = texts.mapInArrow(_bands, "doc long, bands array<long>, sketch array<long>").join(first.select("doc").hint("merge"), "doc")
+    signed = work.table(signed)
+    bands = signed.select(F.explode("bands").alias("band"), "doc")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     waiting = work.table(bands.join(work.table(shared).hint("merge"), "band").withColumn("part", F.col("doc")))
-    work.drop(bands)
     profiles = work.table(texts.join(waiting.select("doc").distinct().hint("merge"), "doc").mapInArrow(_profiles, "doc long, profile binary"))
     members, links, gone, pivots = waiting, [], [], 1
     while not waiting.isEmpty():
@@ -165,7 +173,7 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
     if not links:
         return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
     found = work.table(reduce(DataFrame.unionByName, links).distinct())
-    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, components(found.select("a", "b"), work))
+    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, components(found.select("a", "b"), work), signed)
     return found.unionByName(work.table(_compared(pairs, profiles).where(F.col("similarity") >= SIMILARITY)))
 
 
@@ -176,11 +184,11 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long, similarity double")
 
 
-def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distances: DataFrame, classes: DataFrame) -> DataFrame:
+def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distances: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs ``doc, pivot`` of different classes that share a band and may be similar, at least one of them settled there.
 
     Unsettled ones have met already.  One minus the similarity is a metric, so documents whose distances
-    to the band's first pivot differ too much cannot be similar.  Two members of a band's largest
+    to the band's first pivot differ too much cannot be similar, nor can those whose sketches do.  Two members of a band's largest
     class need no comparison, so a band costs its other members times all, not the square of all.
     """
     far = 1 - SIMILARITY + 1e-9
@@ -192,9 +200,12 @@ def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distance
         (1 - F.coalesce("similarity", F.lit(1.0))).alias("far"))
     sizes = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.max("settled").alias("any"))
     mixed = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("any").alias("any"))
-    placed = placed.join(mixed.where("classes > 1 AND any").select("band", "largest"), "band")
-    odd = placed.where("class <> largest").select("band", F.col("doc").alias("pivot"), F.col("class").alias("other"), F.col("settled").alias("too"), F.col("far").alias("away"))
-    return placed.join(odd, "band").where((F.col("class") != F.col("other")) & (F.col("settled") | F.col("too")) & (F.abs(F.col("far") - F.col("away")) <= far)).select("doc", "pivot")
+    placed = placed.join(mixed.where("classes > 1 AND any").select("band", "largest"), "band").join(signed.select("doc", "sketch"), "doc")
+    odd = placed.where("class <> largest").select([F.col(c).alias(f"{c}2") for c in ("band", "doc", "class", "settled", "far", "sketch")])
+    planes = [[F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i]) for i in range(p * PLANE, (p + 1) * PLANE)] for p in (0, 1)]
+    apart = reduce(Column.__add__, [F.bit_count(x.bitwiseOR(y)) for x, y in zip(*planes)])
+    may = (F.col("class") != F.col("class2")) & (F.col("settled") | F.col("settled2")) & (F.abs(F.col("far") - F.col("far2")) <= far)
+    return placed.join(odd, (F.col("band") == F.col("band2")) & may & (apart <= MOST_APART)).select("doc", F.col("doc2").alias("pivot"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
