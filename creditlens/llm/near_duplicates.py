@@ -98,7 +98,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(offsets, pa.array(keys[some].ravel().view(np.int64)))
             bits = np.zeros((some.sum(), 2, PLANE * 64), np.uint8)
             for plane in (0, 1):
-                bits[:, plane, : BANDS * ROWS] = found[some].reshape(len(bits), -1) >> np.uint64(plane) & np.uint64(1)
+                bits[:, plane, : BANDS * ROWS] = found[some].reshape(len(bits), BANDS * ROWS) >> np.uint64(plane) & np.uint64(1)
             sketches = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(bits, 2).view(np.int64).ravel()), 2 * PLANE).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(docs[lo:hi][some]), lists, sketches], ["doc", "bands", "sketch"])
 
