@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from creditlens import schemas
 from creditlens.functions.columns import parse_number
-from creditlens.plans import catalog, coverage, profiles, reports
+from creditlens.plans import catalog, coverage, profiles, reports, updates
 from creditlens.plans.batches import batch_rollup, export_profiles
 from creditlens.plans.quality import input_problems
 from creditlens.sources import readers, storage
@@ -245,6 +245,56 @@ def decade_report_job(spark: SparkSession, inputs: Inputs, out_root: str) -> tup
     return reports.order_report(report), csv_file
 
 
+def observed_decade_report_job(spark: SparkSession, inputs: Inputs, out_root: str) -> tuple[DataFrame, str]:
+    """The decade report with a column for each decade that occurs in the credits, and no other.
+
+    ``decade_NA`` is there if a credit lacks a year.  Returns the rows in order and the CSV file's path.
+    """
+    run = _Run(spark, out_root, None)
+    cat = _catalog(run, inputs)
+    decades, years_missing = profiles.observed_decades(cat.credits)
+    professions = run.stage("person_professions", catalog.person_professions(cat.people))
+    rollup = run.stage("person_rollup", profiles.person_rollup(cat.credits, cat.people_xwalk, decades))
+    members = run.stage("members", reports.profession_members(professions, rollup, profiles.decade_columns(decades)))
+    report = reports.profession_decade_report(members, decades=decades)
+    report = run.publish("profession_decade_report", report if years_missing else report.drop("decade_NA"))
+    csv_file = run.publish_csv("profession_decade_report_csv", reports.order_report(report))
+    run.pub.finish()
+    return reports.order_report(report), csv_file
+
+
+def report_update_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
+    """Bring both profession reports under ``out_root`` to the state of ``inputs``; return the rows that changed.
+
+    Today's members are compared with the stored ones, and only those that differ reach the
+    reports (see ``plans.updates``).  The first run stores all there is, so every row is added.  What the next run
+    starts from is replaced last and at once: a run that was stopped is done anew and finds the same changes.
+    """
+    run = _Run(spark, out_root, None)
+    cat = _catalog(run, inputs)
+    professions = run.stage("person_professions", catalog.person_professions(cat.people))
+    rollup = run.stage("person_rollup", profiles.person_rollup(cat.credits, cat.people_xwalk))
+    kept = {"members": run.stage("members", reports.profession_members(professions, rollup, profiles.decade_columns()))}
+
+    def stored(name: str, like: DataFrame) -> DataFrame:
+        path = f"{run.pub.path('report_state')}/{name}"
+        return spark.read.parquet(path) if storage.exists(spark, path) else like.limit(0)
+
+    changed = run.stage("changed_members", updates.member_changes(stored("members", kept["members"]), kept["members"]))
+    for name, added, keys in (("sums", updates.summed(changed), updates.ROW), ("values", updates.counted(changed), updates.VALUE)):
+        kept[name] = run.stage(name, updates.merged(stored(name, added), added, keys))
+    kept["rows"] = run.stage("rows", updates.report_rows(kept["sums"], kept["values"]))
+    kept["changes"] = updates.report_changes(stored("rows", kept["rows"]), kept["rows"])
+    for name, report in (("profession_report", updates.as_profession_report), ("profession_decade_report", updates.as_decade_report)):
+        rows = run.publish(name, report(kept["rows"]))
+        run.publish_csv(f"{name}_csv", reports.order_report(rows))
+    for name, table in kept.items():
+        table.write.parquet(run.pub.staged(f"report_state/{name}"))
+    state = run.pub.publish("report_state")
+    run.pub.finish()
+    return spark.read.parquet(f"{state}/changes")
+
+
 def summary_page_job(spark: SparkSession, csv_path: str) -> DataFrame:
     """The page's summary table from a published report CSV (read as text, NA as NULL)."""
     rows = readers.scan_csv(spark, csv_path)

@@ -145,6 +145,15 @@ def decade_columns(decades: Sequence[int] = schemas.DEFAULT_DECADES, prefix: str
     return [f"{prefix}{d}" for d in decades] + [f"{prefix}NA"]
 
 
+def observed_decades(credits: DataFrame, year: str = "iYear") -> tuple[list[int], bool]:
+    """The decades in which there are credits, ascending, and whether a credit lacks its year.
+
+    There are as many as a report can have columns, so the driver may hold them.
+    """
+    found = [r[0] for r in credits.select(bucket_floor(year).cast("int")).distinct().collect()]
+    return sorted(d for d in found if d is not None), None in found
+
+
 def decade_cells(decades: Sequence[int] = schemas.DEFAULT_DECADES, year: str = "iYear") -> list[Column]:
     """Credit rows per listed decade, NULL-year rows under ``decade_NA``; empty cells NULL."""
     return pivot_cells(bucket_floor(year), list(decades), "decade_")

@@ -185,6 +185,14 @@ def profession_decade_report(
     return order_report(report.select(*names))
 
 
+def published_decade_cells(report: DataFrame) -> DataFrame:
+    """The decade cells of a decade report read back as text: a row per report row and decade column."""
+    names = [c for c in report.columns if c.startswith("decade_")]
+    cells = [F.struct(F.lit(c.removeprefix("decade_")).alias("decade"), F.lit(i).alias("place"), F.col(c).cast("long").alias("credits"))
+             for i, c in enumerate(names, 1)]
+    return report.select("knownForProfession", "content", F.inline(F.array(*cells)))
+
+
 def summary_view(report: DataFrame) -> DataFrame:
     """Summary rows of the report, in report order, with counts formatted for display."""
     rows = report.where(F.col("content") == F.lit(SUMMARY))
