@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: Split pattern of the byte-level vocabularies that this module encodes with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START, END = "<|im_start|>", "<|im_end|>"
+#: Characters encoded at once; the tokenizer fails on much longer runs of white space.
+STRETCH = 1 << 15
 _CONTROL = re.compile(r"<\|(\\*)(im_start|im_end)\|>")
 _ESCAPED = re.compile(r"<\|\\(\\*)(im_start|im_end)\|>")
 
@@ -46,13 +48,18 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=known, special_tokens={START: first, END: first + 1})
 
 
+def _encoded(encoding, text: str) -> list[int]:
+    """Token ids of a text of any length, stretch by stretch."""
+    return [i for at in range(0, len(text), STRETCH) for i in encoding.encode_ordinary(text[at : at + STRETCH])]
+
+
 def assemble(encoding, roles: list[str], texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all turns, the loss mask over them, and where each turn begins."""
     begin, close = encoding.encode_single_token(START), encoding.encode_single_token(END)
     newline = encoding.encode_ordinary("\n")
     segments = []
     for role, text in zip(roles, texts):
-        segments += [[begin], encoding.encode_ordinary(escape(role) + "\n"), encoding.encode_ordinary(escape(text)), [close, *newline]]
+        segments += [[begin], _encoded(encoding, escape(role) + "\n"), _encoded(encoding, escape(text)), [close, *newline]]
     bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments)))])
     ids = np.fromiter((i for s in segments for i in s), np.int32, bounds[-1])
     learnt = np.flatnonzero(np.array([r == "assistant" for r in roles], bool)) * 4 + 2
