@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir), works on all that the stage before it kept
 and returns a DataFrame; all but the last return the columns of ``documents``.
+
+Documents with a null or empty text pass every filter, but those with equal empty texts count as copies.
+Equal rows stay together: a filter keeps or drops all of them.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ from creditlens.llm.work import Work
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that a classifier fitted on the labelled ones finds unlikely to be toxic."""
+    """Keep the documents that a classifier fitted on the labelled ones finds unlikely to be toxic, and all without text."""
     model = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.withColumn("__toxicity", toxicity.toxicity(model, "text", spark)).where("__toxicity < 0.5").drop("__toxicity")
+    scored = docs.withColumn("__toxicity", toxicity.toxicity(model, "text", spark))
+    return scored.where("__toxicity < 0.5 OR text IS NULL OR text = ''").drop("__toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
