@@ -15,7 +15,7 @@ from creditlens import schemas
 from creditlens.functions.columns import bucket_floor, parse_number, percent_rounded
 from creditlens.functions.aggregates import count_rows
 from creditlens.operators import relational as ops
-from creditlens.plans import batches, catalog, coverage, jobs, profiles, quality, reports
+from creditlens.plans import batches, catalog, coverage, jobs, person_pairs, profiles, quality, reports
 from creditlens.sources import readers, sinks, storage
 
 
@@ -456,3 +456,9 @@ def missing_link_worklist_job(spark: SparkSession, d: str) -> DataFrame:
         titles.select(F.col("tconst").alias("id"), F.col("primaryTitle").alias("name")))
     links = _table(spark, d, "wd_people").unionByName(_table(spark, d, "wd_films"))
     return coverage.missing_links(people, _titles(spark, d), names, links, _batches(spark, d))
+
+
+# ------------------------------------------------------------------- pairs of people
+
+def similar_filmographies(spark: SparkSession, d: str) -> DataFrame:
+    return person_pairs.similar_filmographies(_batches(spark, d))
