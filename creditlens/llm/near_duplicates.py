@@ -128,8 +128,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shares, pa.float64())], ["a", "b", "similarity"])
 
 
-def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
-    """Links between similar documents of ``doc, text``, enough of them to connect each class.
+def _links(texts: DataFrame, first: DataFrame, work: Work) -> tuple[DataFrame, DataFrame]:
+    """Links between similar documents of ``doc, text``, enough of them to connect each class, and these classes.
 
     Only the documents in ``first`` count, one for each distinct text.
 
@@ -159,10 +159,10 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
         links.append(compared.where(F.col("similarity") >= SIMILARITY))
         near = links[-1].select(F.col("a").alias("doc"), F.col("b").alias("pivot"))
         near = near.unionByName(near.select(F.col("pivot").alias("doc"), F.col("doc").alias("pivot")))
-        settled = tried.join(near, ["doc", "pivot"]).select("band", "doc", "pivot").unionByName(tried.where("part = pivot_part").select("band", "doc", "pivot"))
-        # A pivot has met all members, unlike those that it settles.
-        settled = work.table(settled.groupBy("band", "doc").agg(F.max(F.col("doc") != F.col("pivot")).alias("early")))
-        gone.append(settled.where("early").join(waiting.where(~ends).select("band", "doc"), ["band", "doc"]).select("band", "doc"))
+        settled = tried.join(near, ["doc", "pivot"]).select("band", "doc", "pivot", "n").unionByName(tried.where("part = pivot_part").select("band", "doc", "pivot", "n"))
+        # Pivots have met all members, and so has everybody in a group that ends; others leave early.
+        settled = work.table(settled.groupBy("band", "doc").agg(F.max((F.col("doc") != F.col("pivot")) & ~ends).alias("early")))
+        gone.append(settled.where("early").select("band", "doc"))
         left = waiting.where(~ends).drop("n").join(settled, ["band", "doc"], "left_anti")
         open_bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if pivots == 1:
@@ -171,10 +171,16 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> DataFrame:
             left = left.join(least, "doc", "left").select("band", "doc", F.least("found", "part").alias("part"))
         waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 8
     if not links:
-        return texts.sparkSession.createDataFrame([], "a long, b long, similarity double")
+        links = [texts.sparkSession.createDataFrame([], "a long, b long, similarity double")]
+        return links[0], components(links[0].select("a", "b"), work)
     found = work.table(reduce(DataFrame.unionByName, links).distinct())
-    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, components(found.select("a", "b"), work), signed)
-    return found.unionByName(work.table(_compared(pairs, profiles).where(F.col("similarity") >= SIMILARITY)))
+    classes = components(found.select("a", "b"), work)
+    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, classes, signed)
+    across = work.table(_compared(pairs, profiles).where(F.col("similarity") >= SIMILARITY))
+    if across.isEmpty():
+        return found, classes
+    found = found.unionByName(across)
+    return found, components(found.select("a", "b"), work)
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -223,10 +229,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     keys = work.table(rows.select("doc_id", sha.alias("sha")))
     first = work.table(keys.groupBy("sha").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")))
     texts = rows.where("text IS NOT NULL").withColumnRenamed("doc_id", "doc")
-    links = _links(texts, first, work).distinct()
+    links, classes = _links(texts, first, work)
     ends = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("links"))
-    classes = components(links.select("a", "b"), work).withColumnRenamed("node", "doc")
-    by_text = first.join(classes, "doc", "left").join(ends, "doc", "left").select(
+    by_text = first.join(classes.withColumnRenamed("node", "doc"), "doc", "left").join(ends, "doc", "left").select(
         "sha", F.coalesce("component", "doc").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))
     return keys.join(work.table(by_text), "sha").select("doc_id", "class_id", "copies", "links")
 
