@@ -30,6 +30,8 @@ BANDS, ROWS = 72, 12
 #: coordinates that they do not share, and in four standard deviations more in at most one case of 30,000.
 PLANE = -(-BANDS * ROWS // 64)
 MOST_APART = int((_apart := (1 - SIMILARITY) * 3 / 4) * BANDS * ROWS + 4 * (_apart * (1 - _apart) * BANDS * ROWS) ** 0.5)
+#: How many times as many pivots each round of comparisons has as the one before.
+MORE_PIVOTS = 8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -134,7 +136,7 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> tuple[DataFrame, D
     Only the documents in ``first`` count, one for each distinct text.
 
     In every band group all members are compared with a few pivots.  Those that match one
-    are settled there; the others go on among themselves with eight times as many
+    are settled there; the others go on among themselves with MORE_PIVOTS times as many
     pivots, until nobody is left.  Documents that the first comparisons linked to the same one
     need no further ones.  So only members that match nobody meet many others.  At last the classes
     found are compared where settled documents of one share a band with another, so no link between
@@ -169,18 +171,29 @@ def _links(texts: DataFrame, first: DataFrame, work: Work) -> tuple[DataFrame, D
             centres, distances = chosen, compared
             least = near.groupBy("doc").agg(F.min("pivot").alias("found"))
             left = left.join(least, "doc", "left").select("band", "doc", F.least("found", "part").alias("part"))
-        waiting, pivots = work.table(left.join(open_bands, "band")), pivots * 8
+        waiting, pivots = work.table(left.join(open_bands, "band")), pivots * MORE_PIVOTS
     if not links:
         links = [texts.sparkSession.createDataFrame([], "a long, b long, similarity double")]
         return links[0], components(links[0].select("a", "b"), work)
     found = work.table(reduce(DataFrame.unionByName, links).distinct())
     classes = components(found.select("a", "b"), work)
-    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, classes, signed)
+    pairs = _across(members, reduce(DataFrame.unionByName, gone), centres, distances, classes, signed, work)
     across = work.table(_compared(pairs, profiles).where(F.col("similarity") >= SIMILARITY))
     if across.isEmpty():
         return found, classes
-    found = found.unionByName(across)
-    return found, components(found.select("a", "b"), work)
+    # Only the few classes that these links join change their names, so only these go through the search again.
+    return found.unionByName(across), _joined(classes, across, work)
+
+
+def _joined(classes: DataFrame, across: DataFrame, work: Work) -> DataFrame:
+    """The classes after links ``a, b`` between them; documents not in ``classes`` are classes of their own."""
+    ends = across.select("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(classes.toDF(end, "name"), end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    renamed = components(ends, work).toDF("old", "new")
+    alone = across.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node", "left_anti")
+    every = classes.unionByName(alone.withColumn("component", F.col("node")))
+    return every.join(renamed, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -190,7 +203,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(_similar, "a long, b long, similarity double")
 
 
-def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distances: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distances: DataFrame, classes: DataFrame, signed: DataFrame, work: Work) -> DataFrame:
     """Pairs ``doc, pivot`` of different classes that share a band and may be similar, at least one of them settled there.
 
     Unsettled ones have met already.  One minus the similarity is a metric, so documents whose distances
@@ -198,15 +211,16 @@ def _across(members: DataFrame, settled: DataFrame, centres: DataFrame, distance
     class need no comparison, so a band costs its other members times all, not the square of all.
     """
     far = 1 - SIMILARITY + 1e-9
-    pivot = F.greatest("doc", "pivot").alias("a"), F.least("doc", "pivot").alias("b")
-    placed = members.select("band", "doc").join(centres.select("band", "pivot"), "band").select("band", "doc", *pivot)
-    placed = placed.join(distances, ["a", "b"], "left").join(settled.withColumn("settled", F.lit(True)), ["band", "doc"], "left")
-    placed = placed.join(classes.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", F.coalesce("component", "doc").alias("class"), F.coalesce("settled", F.lit(False)).alias("settled"),
-        (1 - F.coalesce("similarity", F.lit(1.0))).alias("far"))
+    placed = members.select("band", "doc").join(classes.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = placed.join(settled.withColumn("settled", F.lit(True)), ["band", "doc"], "left").select(
+        "band", "doc", F.coalesce("component", "doc").alias("class"), F.coalesce("settled", F.lit(False)).alias("settled"))
     sizes = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.max("settled").alias("any"))
     mixed = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("any").alias("any"))
-    placed = placed.join(mixed.where("classes > 1 AND any").select("band", "largest"), "band").join(signed.select("doc", "sketch"), "doc")
+    # Most bands hold one class only; distances and sketches are looked up for the others.
+    placed = placed.join(mixed.where("classes > 1 AND any").select("band", "largest"), "band").join(centres.select("band", "pivot"), "band")
+    placed = placed.withColumns({"a": F.greatest("doc", "pivot"), "b": F.least("doc", "pivot")}).join(distances, ["a", "b"], "left")
+    placed = work.table(placed.join(signed.select("doc", "sketch"), "doc").select(
+        "band", "doc", "class", "largest", "settled", "sketch", (1 - F.coalesce("similarity", F.lit(1.0))).alias("far")))
     odd = placed.where("class <> largest").select([F.col(c).alias(f"{c}2") for c in ("band", "doc", "class", "settled", "far", "sketch")])
     planes = [[F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i]) for i in range(p * PLANE, (p + 1) * PLANE)] for p in (0, 1)]
     apart = reduce(Column.__add__, [F.bit_count(x.bitwiseOR(y)) for x, y in zip(*planes)])
