@@ -20,8 +20,9 @@ from creditlens.llm.work import Work
 
 #: Words of a run, and of how many successive runs of an item the rarest is a seed.
 RUN, CHOICE = 4, 4
-#: Runs that occur so often at most are seeds in any case, as are those up to so many times as common as the item's median run.
-RARE, USUAL = 1000, 4
+#: Runs that occur at most once in so many documents are seeds in any case, as are those up to so many times as common as the
+#: item's median run.  Both grow with the corpus, so an item has the same seeds in a sample as in the whole.
+RARE, USUAL = 250, 4
 #: Word runs that are sent to the executors at once (20 bytes each); a larger benchmark takes more passes.
 RUNS_IN_PASS = 2_000_000
 #: Scores of an equal word, another word and a gap.
@@ -143,7 +144,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     ranked = ranked.withColumn("rarest", F.expr(
         f"min(struct(n, run)) OVER (PARTITION BY row ORDER BY at RANGE BETWEEN CURRENT ROW AND {CHOICE - 1} FOLLOWING).run"))
     # An exact copy makes the runs that an edited copy lacks the rarest, so these alone would miss the edited one.
-    ranked = ranked.withColumn("low", F.expr(f"n <= greatest({RARE}, {USUAL} * median(n) OVER (PARTITION BY row))"))
+    ranked = ranked.withColumn("low", F.expr(f"n <= greatest({documents.count() / RARE}D, {USUAL} * median(n) OVER (PARTITION BY row))"))
     chosen = ranked.select("row", F.explode(F.expr("if(low, array(run, rarest), array(rarest))")).alias("run")).distinct()
     seeds = work.table(runs.join(chosen, ["row", "run"]))
     near = "doc long, start long, stretch binary, seeds array<long>"

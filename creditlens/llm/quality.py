@@ -22,6 +22,8 @@ from creditlens.llm.words import slices
 STEP, PARTS = 4, 4
 #: Numbers that stand for a byte, and learned filters.
 DEPTH, FILTERS = 8, 48
+#: Steps that are looked at together when texts are scored.
+STRETCH = 1 << 16
 
 
 class Network(NamedTuple):
@@ -52,6 +54,23 @@ def _responses(net: Network, flat: np.ndarray) -> np.ndarray:
     return total
 
 
+def _strongest(net: Network, flat: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each filter's strongest response within each text.
+
+    Stretches of bounded size keep a running maximum, so one very long text needs no more memory than many short ones.
+    """
+    best = np.full((len(first) - 1, FILTERS), -np.inf, np.float32)
+    for lo in range(0, int(first[-1]) - PARTS + 1, STRETCH):
+        responses = _responses(net, flat[lo * STEP : (lo + STRETCH + PARTS - 1) * STEP])
+        starts = lo + np.arange(len(responses))
+        owner = np.searchsorted(first, starts, side="right") - 1
+        responses[starts + PARTS > first[owner + 1]] = -np.inf  # these reach into the next text
+        begins = np.flatnonzero(np.diff(owner, prepend=-1))
+        texts = owner[begins]
+        best[texts] = np.maximum(best[texts], np.maximum.reduceat(responses, begins, axis=0))
+    return best
+
+
 def _probability(net: Network, strongest: np.ndarray) -> np.ndarray:
     z = np.maximum(strongest + net.offsets, 0) @ net.out + net.bias[0]
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
@@ -62,8 +81,7 @@ def score(net: Network, texts: list[str]) -> np.ndarray:
     found = [np.zeros(0)]
     for lo, hi in slices(texts, 1 << 18):
         flat, first = _laid_out(texts[lo:hi])
-        strongest = np.maximum.reduceat(_responses(net, flat), first[:-1], axis=0)
-        found.append(_probability(net, strongest))
+        found.append(_probability(net, _strongest(net, flat, first)))
     return np.concatenate(found)
 
 
@@ -117,7 +135,10 @@ def quality(net: Network, text: str, spark: SparkSession) -> Column:
 
 
 def learn(documents: DataFrame, labels: DataFrame, per_class: int = 1500) -> Network:
-    """Fit on at most ``per_class`` documents of each quality, named by ``labels.quality``."""
+    """Fit on at most ``per_class`` documents of each quality, named by ``labels.quality``.
+
+    Texts over 10,000 characters are scored like all others but not learnt from.
+    """
     sample = labelled_texts(documents, labels, "quality", per_class, max_chars=10_000)
     return fit(sample["text"].tolist(), sample["y"].to_numpy())
 

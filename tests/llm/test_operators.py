@@ -289,3 +289,21 @@ def test_classifiers_take_odd_texts():
     assert len(quality.score(quality.fit(["a", "b"], np.array([1, 1])), odd)) == 5
     names, scores = language.predict(language.fit(["ab cd", "ef gh"], ["l1", "l2"], least=1), odd)
     assert names[:2] == [language.UNDETERMINED] * 2 and scores[0] == 0
+
+
+def test_quality_of_a_text_depends_on_it_alone(monkeypatch):
+    texts = [_prose(i, 10 + 30 * i) for i in range(6)] + ["", "x"]
+    net = quality.fit(texts, np.arange(8) % 2, epochs=2)
+    alone = np.concatenate([quality.score(net, [t]) for t in texts])
+    assert np.allclose(quality.score(net, texts), alone, atol=1e-5)
+    monkeypatch.setattr(quality, "STRETCH", 7)
+    assert np.allclose(quality.score(net, texts), alone, atol=1e-5)
+
+
+def test_rare_language_is_learnt(spark):
+    # Made-up languages: words over two alphabets.
+    common = [(i, " ".join(f"{'abcde'[i % 5]}{'fghij'[j % 5]}a" for j in range(i, i + 20)), "common") for i in range(2000)]
+    rare = [(5000 + i, "zu vyx wuz xyv zuvy", "rare") for i in range(2)]
+    rows = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = language.learn(rows, most_rows=100)
+    assert language.predict(model, ["xyv zuvy wuz", "afa bga"])[0] == ["rare", "common"]
