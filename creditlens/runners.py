@@ -15,7 +15,7 @@ from creditlens import schemas
 from creditlens.functions.columns import bucket_floor, parse_number, percent_rounded
 from creditlens.functions.aggregates import count_rows
 from creditlens.operators import relational as ops
-from creditlens.plans import batches, catalog, coverage, jobs, person_pairs, profiles, quality, reports
+from creditlens.plans import batches, careers, catalog, coverage, jobs, person_pairs, profiles, quality, reports
 from creditlens.sources import readers, sinks, storage
 
 
@@ -462,3 +462,13 @@ def missing_link_worklist_job(spark: SparkSession, d: str) -> DataFrame:
 
 def similar_filmographies(spark: SparkSession, d: str) -> DataFrame:
     return person_pairs.similar_filmographies(_batches(spark, d))
+
+
+# ------------------------------------------------------------------- careers
+
+def career_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    return careers.career_cohorts(_professions(spark, d), _batches(spark, d))
+
+
+def review_sample(spark: SparkSession, d: str) -> DataFrame:
+    return careers.review_sample(_professions(spark, d), _batches(spark, d))
