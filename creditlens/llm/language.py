@@ -125,15 +125,17 @@ def language(model: Model, text: str, spark: SparkSession) -> Column:
     return predicted(F.col(text))
 
 
-def learn(documents: DataFrame, most_rows: int = 2500, max_chars: int = 5000) -> Model:
+def learn(documents: DataFrame, most_rows: int = 2500, per_language: int = 1000, max_chars: int = 5000) -> Model:
     """Fit on at most ``most_rows`` documents with known ``lang`` and at most ``max_chars`` characters.
 
     The languages take turns, so a rare one is learnt from as many documents as a common one, or from all that it has.
+    None gives more than ``per_language``.  Up to 1,000 Spark keeps the first of each task before it shuffles, so a
+    very common language moves few rows.
     """
     usable = documents.where("lang IS NOT NULL AND text <> ''").where(F.length("text") <= max_chars)
     # Drawn from ids alone, so only the sample's own texts reach Spark's driver; ``most_rows`` ids are safe to broadcast.
     turns = usable.select("doc_id", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id), doc_id)").alias("turn"))
-    ids = turns.where(F.col("turn") <= most_rows).orderBy("turn", F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("doc_id").distinct()
+    ids = turns.where(F.col("turn") <= per_language).orderBy("turn", F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("doc_id").distinct()
     sample = usable.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row")).select("row.*").toPandas()
     if sample.empty:
         return fit([""], [UNDETERMINED])
