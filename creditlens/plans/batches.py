@@ -27,6 +27,15 @@ from creditlens.operators.relational import agg_with_subtotals, filter_not_null,
 from creditlens.plans.profiles import profile_flags, rollup_measures
 
 
+def spread(credits: DataFrame) -> DataFrame:
+    """Credits dealt over the shuffle's partitions by person and title.
+
+    Distinct counts keep a task's values in memory before the first exchange.  Tasks
+    that read large files whole would hold many; dealt out, each holds a small share.
+    """
+    return credits.repartition("nconst", "tconst")
+
+
 def title_popularity(credits: DataFrame) -> DataFrame:
     """Per title, the number of credit rows ``n`` (repeats and second copies counted)."""
     return credits.groupBy("tconst").agg(count_rows().alias("n"))
@@ -68,7 +77,7 @@ def adult_rows(credits: DataFrame) -> DataFrame:
 def kind_subtotals(credits: DataFrame) -> DataFrame:
     """Rows and people per batch and kind, plus one subtotal row per batch (no grand total)."""
     out = agg_with_subtotals(
-        credits,
+        spread(credits.select("batch", "iType", "nconst", "tconst")),
         ["batch", "iType"],
         ["batch"],
         [count_rows().alias("n"), count_distinct("nconst").alias("people")],

@@ -74,3 +74,9 @@ def test_approximate_coverage_counts(spark):
     got = {r.knownForProfession: (r.n, r.nQID) for r in quality.profession_coverage_approx(rows.unionByName(few)).collect()}
     assert got["editor"] == (1, 0) and got[None] == (1, 1)
     assert got["actor"][0] == 40_000 and abs(got["actor"][1] - 20_000) < 1000
+
+
+@pytest.mark.parametrize("rolled_up", [batches.kind_subtotals])
+def test_distinct_counts_start_from_credits_dealt_over_tasks(spark, sf001, rolled_up):
+    plan = _plan(rolled_up(runners._batches(spark, sf001)))
+    assert "hashpartitioning(nconst" in plan.split("Expand")[-1]
