@@ -108,7 +108,7 @@ def credits_with_title_qid(credits: DataFrame, title_xwalk: DataFrame) -> DataFr
 
 def batch_rollup(credits: DataFrame, batch: str = "batch") -> DataFrame:
     """Per batch and person: distinct titles, distinct QID texts and the year range."""
-    return credits.groupBy(batch, "nconst").agg(*rollup_measures())
+    return spread(credits.select(batch, "nconst", "tconst", "QID", "iYear")).groupBy(batch, "nconst").agg(*rollup_measures())
 
 
 def finite_year_range(rollup: DataFrame) -> DataFrame:

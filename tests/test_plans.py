@@ -76,7 +76,7 @@ def test_approximate_coverage_counts(spark):
     assert got["actor"][0] == 40_000 and abs(got["actor"][1] - 20_000) < 1000
 
 
-@pytest.mark.parametrize("rolled_up", [batches.kind_subtotals])
+@pytest.mark.parametrize("rolled_up", [batches.kind_subtotals, batches.batch_rollup])
 def test_distinct_counts_start_from_credits_dealt_over_tasks(spark, sf001, rolled_up):
     plan = _plan(rolled_up(runners._batches(spark, sf001)))
     assert "hashpartitioning(nconst" in plan.split("Expand")[-1]
