@@ -4,6 +4,7 @@ import pytest
 
 from creditlens import runners
 from creditlens.plans import batches, profiles, quality, reports
+from creditlens.sources import readers
 from tests.helpers import as_bag
 
 NAMES = ["profession_report", "profession_decade_report", "person_profile", "segment_person_stats",
@@ -80,3 +81,10 @@ def test_approximate_coverage_counts(spark):
 def test_distinct_counts_start_from_credits_dealt_over_tasks(spark, sf001, rolled_up):
     plan = _plan(rolled_up(runners._batches(spark, sf001)))
     assert "hashpartitioning(nconst" in plan.split("Expand")[-1]
+
+
+def test_dump_rows_are_dealt_over_tasks_before_the_field_rules(spark, tmp_dir):
+    spark.createDataFrame([("id\tname",), ("1\t a ",)], "value string").coalesce(1).write.text(f"{tmp_dir}/dump", compression="gzip")
+    dump = readers.scan_tsv(spark, f"{tmp_dir}/dump")
+    assert [tuple(r) for r in dump.collect()] == [("1", "a")]
+    assert "btrim" not in _plan(dump).split("Exchange")[-1]
