@@ -57,14 +57,26 @@ class WordEncoder:
         """Each text's ids, as little-endian numbers of type ``kind``."""
         # str.split() also splits at four control characters that are no white space elsewhere.
         parts = [t.split() if t.isprintable() or not any(c in t for c in "\x1c\x1d\x1e\x1f") else None for t in texts]
-        new = set().union(*(p for p in parts if p is not None)).difference(self.known)
-        if new:
+        ids = [self._whole(t) if p is None else self._joined(p) for t, p in zip(texts, parts)]
+        late = [i for i, x in enumerate(ids) if x is None]
+        if late:
+            new = set().union(*(parts[i] for i in late))
             if len(self.known) + len(new) > _REMEMBERED:
                 self.known.clear()
-                new = set().union(*(p for p in parts if p is not None))
-            self._learn(list(new))
-        whole = lambda t: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes()
-        return [whole(t) if p is None else b"".join(map(self.known.__getitem__, p)) for t, p in zip(texts, parts)]
+            self._learn(list(new.difference(self.known)))
+            for i in late:
+                ids[i] = self._joined(parts[i])
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _joined(self, words: list[str]) -> bytes | None:
+        """The ids of all words in a row, or None if one of them is new."""
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return None
 
 
 @cache
