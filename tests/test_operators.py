@@ -11,7 +11,7 @@ from creditlens.functions import aggregates as A
 from creditlens.functions import columns as C
 from creditlens.operators import relational as ops
 from creditlens.plans import catalog, profiles, reports
-from creditlens.sources import readers, sinks
+from creditlens.sources import readers, sinks, storage
 from tests.helpers import as_bag, rows
 
 
@@ -62,6 +62,14 @@ def test_sink_segments_partition_pruning(spark, tmp_dir):
     assert "PartitionFilters: [isnotnull(segment" in plan
 
 
+def test_sink_segments_deals_a_large_partition_over_several_tasks(spark, tmp_dir):
+    ids = F.sha1(F.col("id").cast("string"))
+    credits = spark.range(100_000).coalesce(1).select(ids.alias("nconst"), F.lit("tt1").alias("tconst"), F.lit("movie").alias("iType"), F.lit(0).alias("isAdult"))
+    sinks.sink_segments(credits, f"{tmp_dir}/seg")
+    assert len(storage.list_files(spark, f"{tmp_dir}/seg/segment=movies", "*.parquet")) > 1
+    assert spark.read.parquet(f"{tmp_dir}/seg").select("nconst").distinct().count() == 100_000
+
+
 def test_join_anti_ignores_null_keys_on_right(spark):
     left = spark.createDataFrame([("a",), ("b",)], "k string")
     right = spark.createDataFrame([("a",), (None,)], "k string")
