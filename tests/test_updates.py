@@ -47,6 +47,22 @@ def test_updated_reports_equal_new_ones(spark, tables, tmp_dir):
     assert jobs.report_update_job(spark, today, tmp_dir).isEmpty()
 
 
+def test_first_report_update_writes_each_stored_table_once(spark, tables, tmp_dir, monkeypatch):
+    staged, stage = {}, jobs._Run.stage
+
+    def spy(run, name, df):
+        table = stage(run, name, df)
+        staged[name] = {f.rsplit("/", 1)[-1] for f in table.inputFiles()}
+        return table
+
+    monkeypatch.setattr(jobs._Run, "stage", spy)
+    jobs.report_update_job(spark, jobs.Inputs.load(spark, tables), tmp_dir)
+    assert "changed_members" not in staged
+    for name in ("members", "sums", "values", "rows", "changes"):
+        kept = storage.list_files(spark, f"{tmp_dir}/report_state/{name}", "*.parquet")
+        assert {f.rsplit("/", 1)[-1] for f in kept} == staged[name]
+
+
 def test_every_decade_that_occurs_has_a_column(spark, tmp_dir):
     people = [("nm1", "A", "actor", "tt1,tt2"), ("nm2", "B", None, "tt2")]
     titles = [("tt1", "movie", "1888", 0), ("tt2", "movie", "2031", 0)]
