@@ -68,6 +68,31 @@ def test_ingest_writes_empty_segments(spark, tmp_dir):
     assert manifest["segment_person_stats/movies"] == 1 and manifest["segment_person_stats/tv"] == 0
 
 
+def test_long_qid_texts_are_not_copied_to_every_staged_credit(spark, tmp_dir):
+    # Made-up catalog: two people known for a title with many links, one for a title with a single link.
+    people = spark.createDataFrame(
+        [(f"nm{i}", "A", None, None, "actor", t) for i, t in enumerate(("tt1", "tt1,tt2", "tt2,tt3"))], schemas.NAME_BASICS)
+    titles = spark.createDataFrame([(t, "movie", "x", "x", 0, "1999", None, None, None) for t in ("tt1", "tt2", "tt3")], schemas.TITLE_BASICS)
+    links = [("tt1", f"Q{i}", i) for i in range(100, 150)] + [("tt2", "Q7", 1)]
+    films = spark.createDataFrame(links, "imdb string, QID string, ord long").withColumn("fetched_at", F.current_timestamp())
+    staged = []
+
+    def look(name, _path):
+        if name == "credits_movies":
+            [run] = storage.list_dirs(spark, f"{tmp_dir}/_staging")
+            staged.extend(spark.read.parquet(f"{tmp_dir}/_staging/{run}/work/person_credits").collect())
+
+    inputs = jobs.Inputs(people, titles, spark.createDataFrame([], schemas.LINKS), films)
+    jobs.ingest_and_segment_job(spark, inputs, tmp_dir, on_written=look)
+    assert len(staged) == 5 and max(len(r.QID or "") for r in staged) < 100
+    text = " || ".join(f"Q{i}" for i in range(100, 150))
+    movies = spark.read.parquet(f"{tmp_dir}/credits_movies").select("nconst", "tconst", "QID").collect()
+    assert sorted(movies, key=lambda r: r[:2]) == [
+        ("nm0", "tt1", text), ("nm1", "tt1", text), ("nm1", "tt2", "Q7"), ("nm2", "tt2", "Q7"), ("nm2", "tt3", None)]
+    stats = spark.read.parquet(f"{tmp_dir}/segment_person_stats/movies").collect()
+    assert {r.nconst: (r.content, r.contentQID) for r in stats} == {"nm0": (1, 1), "nm1": (2, 2), "nm2": (2, 1)}
+
+
 def test_stream_survives_restart_and_late_rows(spark, tmp_dir):
     # Made-up link rows: the late row (fetched first, stored last) and a repeat.
     batches = [
