@@ -24,7 +24,7 @@ from creditlens.functions.aggregates import (
 )
 from creditlens.functions.columns import bucket_floor, infinite_to_null
 from creditlens.operators.relational import agg_with_subtotals, filter_not_null, join_left, join_lookup, pivot_prefixed
-from creditlens.plans.profiles import profile_flags, rollup_measures
+from creditlens.plans.profiles import profile_flags
 
 
 def spread(credits: DataFrame) -> DataFrame:
@@ -107,8 +107,22 @@ def credits_with_title_qid(credits: DataFrame, title_xwalk: DataFrame) -> DataFr
 
 
 def batch_rollup(credits: DataFrame, batch: str = "batch") -> DataFrame:
-    """Per batch and person: distinct titles, distinct QID texts and the year range."""
-    return spread(credits.select(batch, "nconst", "tconst", "QID", "iYear")).groupBy(batch, "nconst").agg(*rollup_measures())
+    """Per batch and person: distinct titles, distinct QID texts and the year range.
+
+    Titles and QIDs are each made distinct on their own and then counted together.  Two distinct
+    counts in one aggregate would first copy every credit once for each of them.
+    """
+    year = F.col("iYear").cast("int")
+    titles = spread(credits.select(batch, "nconst", "tconst", "iYear")).groupBy(batch, "nconst", "tconst").agg(
+        F.min(year).alias("first"), F.max(year).alias("last")
+    )
+    qids = filter_not_null(credits, "QID").select(batch, "nconst", "QID").repartition("nconst", "QID").distinct()
+    return titles.unionByName(qids, allowMissingColumns=True).groupBy(batch, "nconst").agg(
+        F.count("tconst").alias("content"),
+        F.count("QID").alias("contentQID"),
+        F.min("first").alias("minReleaseYear"),
+        F.max("last").alias("maxReleaseYear"),
+    )
 
 
 def finite_year_range(rollup: DataFrame) -> DataFrame:

@@ -83,6 +83,15 @@ def test_distinct_counts_start_from_credits_dealt_over_tasks(spark, sf001, rolle
     assert "hashpartitioning(nconst" in plan.split("Expand")[-1]
 
 
+def test_batch_rollup_counts_titles_and_qids_without_copying_credits(spark):
+    rows = [("a", "nm1", "tt1", "Q1", 1990.0), ("a", "nm1", "tt1", "Q2", 1980.0), ("a", "nm1", "tt1", "Q2", 1980.0),
+            ("a", "nm1", "tt2", "Q2", None), ("a", "nm2", "tt1", None, None), ("b", "nm1", "tt1", "Q1", 2001.0)]
+    rolled = batches.batch_rollup(spark.createDataFrame(rows, "batch string, nconst string, tconst string, QID string, iYear double"))
+    assert sorted(map(tuple, rolled.collect())) == [
+        ("a", "nm1", 2, 2, 1980, 1990), ("a", "nm2", 1, 0, None, None), ("b", "nm1", 1, 1, 2001, 2001)]
+    assert "Expand" not in _plan(rolled)
+
+
 def test_dump_rows_are_dealt_over_tasks_before_the_field_rules(spark, tmp_dir):
     spark.createDataFrame([("id\tname",), ("1\t a ",)], "value string").coalesce(1).write.text(f"{tmp_dir}/dump", compression="gzip")
     dump = readers.scan_tsv(spark, f"{tmp_dir}/dump")
